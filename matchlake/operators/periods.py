@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from matchlake.contract import WEEK_COLUMN
 from matchlake.functions.values import date_to_day_key, day_key_to_date, week_label
+from matchlake.sources.staged import RAW_RECORDS_SQL
 
 
 def as_date(day: int | str | dt.date) -> dt.date:
@@ -77,3 +78,11 @@ def assign_week(lines: DataFrame) -> DataFrame:
         week_label(day_key_to_date(F.col("d"))).alias(WEEK_COLUMN),
         F.count_if(F.col("is_record")).alias("n_records"),
     )
+
+
+# DuckDB: week label and record count of each request day, over view result_lines.
+ASSIGN_WEEK_SQL = """
+select d, strftime(date_trunc('week', strptime(d::varchar, '%Y%m%d')), '%Y%m%d')::integer as weekstarting,
+       count(*) filter (where is_record)::bigint as n_records
+from ({raw}) group by d
+""".format(raw=RAW_RECORDS_SQL)

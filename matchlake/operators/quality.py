@@ -33,6 +33,7 @@ from matchlake.contract import (
     REQUIRED_FIELDS,
     WEEK_COLUMN,
 )
+from matchlake.sources.staged import RAW_LINES_SQL, RAW_RECORDS_SQL
 from matchlake.functions.values import (
     day_key_to_date,
     json_kind,
@@ -40,14 +41,15 @@ from matchlake.functions.values import (
     week_label,
 )
 
-RECORD = F.col("record")
+# Default record column; every function reads it through the Variant getters.
+RECORD = "record"
 
 
 class GateFailure(RuntimeError):
     """Raised when a week fails a publish gate in strict mode."""
 
 
-def record_kinds(record: Column = RECORD) -> Column:
+def record_kinds(record: Column | str = RECORD) -> Column:
     """Map of each top-level key of a JSON object to the JSON kind of its value."""
     entries = F.map_entries(F.try_variant_get(record, "$", "map<string,variant>"))
     return F.map_from_entries(
@@ -96,7 +98,7 @@ def quarantine_records(parsed: DataFrame, keys: tuple[str, ...] = ("d", "line_no
     return checked.where(F.size("errors") > 0)
 
 
-def contract_fields_json(record: Column = RECORD) -> Column:
+def contract_fields_json(record: Column | str = RECORD) -> Column:
     """The record reduced to its ten contract fields, as JSON text, nested content whole."""
     whole = F.try_variant_get(record, "$", "map<string,variant>")
     return F.to_json(F.map_filter(whole, lambda k, v: k.isin(*CONTRACT_FIELDS)))
@@ -269,3 +271,110 @@ def enforce(report: DataFrame) -> None:
     if failed:
         detail = ", ".join(f"{r[WEEK_COLUMN]}: {r['first_failure']}" for r in failed)
         raise GateFailure(f"weeks refused by the publish gates: {detail}")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same checks over view result_lines, written
+# independently of the Spark expressions above.
+
+_KIND_SQL = """case json_type(value) when 'VARCHAR' then 'string' when 'NULL' then 'null'
+  when 'BOOLEAN' then 'boolean' when 'ARRAY' then 'array' when 'OBJECT' then 'object'
+  else 'number' end"""
+
+_WEEK_SQL = "strftime(date_trunc('week', strptime(d::varchar, '%Y%m%d')), '%Y%m%d')::integer"
+
+_CONTRACT_SQL = "values " + ", ".join(f"('{n}', '{DECLARED_KINDS[n]}', {i})" for i, n in enumerate(CONTRACT_FIELDS))
+
+# One row per (line, top-level field): kind of its value; non-objects once as _corrupt_record.
+FIELD_KINDS_SQL = f"""
+with rec as ({RAW_RECORDS_SQL})
+select d, {_WEEK_SQL} as weekstarting, file_name, line_no, e.key as field,
+       {_KIND_SQL.replace("value", "e.value")} as kind
+from rec, json_each(rec.j) e where is_record
+union all
+select d, {_WEEK_SQL}, file_name, line_no, '{CORRUPT_RECORD}', 'string' from rec where not is_record
+"""
+
+FIELD_PROFILE_SQL = f"select field, kind, count(*)::bigint as n_rows from ({FIELD_KINDS_SQL}) group by field, kind"
+
+_WEEKS_SQL = f"""
+select {_WEEK_SQL} as weekstarting, count(*)::bigint as n_lines,
+       count(*) filter (where is_record)::bigint as n_records
+from ({RAW_RECORDS_SQL}) group by 1
+"""
+
+CHECK_COLUMNS_SQL = f"""
+with fk as ({FIELD_KINDS_SQL}), weeks as ({_WEEKS_SQL}), contract(name, kind, pos) as ({_CONTRACT_SQL})
+select w.weekstarting, c.name as column_name, 'missing' as status
+from weeks w cross join contract c
+where not exists (select 1 from fk where fk.weekstarting = w.weekstarting and fk.field = c.name)
+union all
+select distinct weekstarting, field, 'extra' from fk where field not in (select name from contract)
+"""
+
+CHECK_TYPES_SQL = f"""
+with fk as ({FIELD_KINDS_SQL}), contract(name, kind, pos) as ({_CONTRACT_SQL})
+select weekstarting, field as column_name, c.kind as expected, fk.kind as actual, count(*)::bigint as n_rows
+from fk join contract c on fk.field = c.name
+where fk.kind <> 'null' and fk.kind <> c.kind
+group by 1, 2, 3, 4
+"""
+
+NULL_COUNTS_SQL = f"""
+with rec as ({RAW_RECORDS_SQL}), req(name) as (values {", ".join(f"('{n}')" for n in REQUIRED_FIELDS)})
+select {_WEEK_SQL} as weekstarting, req.name as column_name,
+       count(*) filter (where is_record and coalesce(json_type(j, '$."' || req.name || '"'), 'NULL') = 'NULL')::bigint
+           as null_count
+from rec cross join req group by 1, 2
+"""
+
+CHECK_NOT_NULL_SQL = f"select * from ({NULL_COUNTS_SQL}) where null_count > 0"
+
+VALIDATION_REPORT_SQL = f"""
+with weeks as ({_WEEKS_SQL}),
+f as (
+  select distinct weekstarting, 0 as gate from ({CHECK_COLUMNS_SQL})
+  union all select distinct weekstarting, 1 from ({CHECK_TYPES_SQL})
+  union all select distinct weekstarting, 2 from ({CHECK_NOT_NULL_SQL})
+), first as (select weekstarting, min(gate) as gate from f group by 1)
+select w.weekstarting, first.gate is null as passed,
+       case first.gate when 0 then 'columns' when 1 then 'types' when 2 then 'nulls' end as first_failure,
+       n_lines, n_records
+from weeks w left join first using (weekstarting)
+"""
+
+# Contract errors of a parsed line ``j`` (NULL when not a JSON object).
+_ERRORS_SQL = (
+    "case when j is null then ['" + CORRUPT_RECORD + "'] else list_filter(["
+    + ", ".join(
+        f"case when coalesce(json_type(j, '$.{n}'), 'NULL') not in "
+        + {"string": "('VARCHAR')", "array": "('ARRAY')", "object": "('OBJECT')"}[DECLARED_KINDS[n]]
+        + f" then '{n}' end"
+        for n in CONTRACT_FIELDS
+    )
+    + "], lambda x: x is not null) end"
+)
+
+QUARANTINE_RECORDS_SQL = f"""
+select d, line_no, line, errors from (select *, {_ERRORS_SQL} as errors from ({RAW_RECORDS_SQL}))
+where len(errors) > 0
+"""
+
+# Every non-blank staged line of any file, each (file_name, line_no) once.
+STAGED_RECORDS_SQL = r"""
+select file_name, line_no, line,
+       case when try(json_type(line)) = 'OBJECT' then json(line) end as j
+from (select distinct file_name, line_no, line from result_lines where regexp_matches(line, '\S'))
+"""
+
+VALIDATE_RECORDS_SQL = f"""
+select file_name, line_no, len(errors) = 0 as valid, errors
+from (select *, {_ERRORS_SQL} as errors from ({STAGED_RECORDS_SQL}))
+"""
+
+# Raw records valid under the record contract, with their request-day week.
+VALID_RAW_RECORDS_SQL = f"""
+select *, {_WEEK_SQL} as weekstarting from ({RAW_RECORDS_SQL}) where len({_ERRORS_SQL}) = 0
+"""
+
+READ_RAW_RANGE_SQL = f"select d, line_no, line from ({RAW_LINES_SQL}) where d between 20240101 and 20240331"

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.contract import REPORT_COLUMNS, WEEK_COLUMN
+from matchlake.contract import REPORT_COLUMNS, TABLE_COLUMNS, WEEK_COLUMN
 from matchlake.functions.values import day_key_to_date
+from matchlake.operators.flatten import MATCH_RESULTS_SQL
+from matchlake.operators.quality import VALID_RAW_RECORDS_SQL
+from matchlake.sources.staged import RAW_RECORDS_SQL
 
 # ---------------------------------------------------------------------------
 # Over the published table (21 results columns and weekstarting)
@@ -137,3 +140,36 @@ def request_date_drift(flat: DataFrame) -> DataFrame:
     return flat.where(F.col("fixture_date").isNotNull() & (F.col("fixture_date") != request_day)).select(
         "d", "line_no", "fixture_date", F.datediff(request_day, F.col("fixture_date")).alias("days_apart")
     )
+
+
+# DuckDB: control totals over the flattened raw records of view result_lines.
+CONTROL_TOTALS_SQL = f"""
+select count(*)::bigint as n_rows, count(distinct d)::bigint as n_days,
+       count(*) filter (where flag_cancelled = 1)::bigint as n_flagged,
+       count(*) filter (where attendance is null)::bigint as n_null_attendance,
+       coalesce(sum(attendance), 0)::bigint as sum_attendance,
+       count(*) filter (where home_team is null)::bigint as n_null_home_team,
+       count(*) filter (where venue_id is null)::bigint as n_null_venue_id,
+       count(*) filter (where city is null)::bigint as n_null_city,
+       count(*) filter (where fixture_date is not null
+                        and fixture_date <> strptime(d::varchar, '%Y%m%d')::date)::bigint as n_date_drift
+from ({MATCH_RESULTS_SQL})
+"""
+
+REQUEST_DATE_DRIFT_SQL = f"""
+select d, line_no, fixture_date, (strptime(d::varchar, '%Y%m%d')::date - fixture_date)::integer as days_apart
+from ({MATCH_RESULTS_SQL})
+where fixture_date is not null and fixture_date <> strptime(d::varchar, '%Y%m%d')::date
+"""
+
+_FLAT_COLUMNS_SQL = MATCH_RESULTS_SQL.replace("select d, line_no,", "select d, line_no, weekstarting,", 1).replace(
+    f"from ({RAW_RECORDS_SQL}) where is_record", f"from ({VALID_RAW_RECORDS_SQL})"
+)
+
+# DuckDB: flattened rows of the raw records valid under the contract, with week label.
+VALID_RESULTS_SQL = f"select {', '.join(TABLE_COLUMNS)} from ({_FLAT_COLUMNS_SQL})"
+
+LEAGUE_REPORT_FROM_RAW_SQL = f"""
+select {", ".join(REPORT_COLUMNS)} from ({VALID_RESULTS_SQL})
+where weekstarting >= 20240108 and league_name = 'Premier Division'
+"""

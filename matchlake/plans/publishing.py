@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from matchlake.contract import RESULT_COLUMNS, RESULTS_DDL, WEEK_COLUMN
 from matchlake.operators.flatten import result_columns
+from matchlake.operators.reports import VALID_RESULTS_SQL
 from matchlake.operators.periods import check_range, day_key, mondays, week_days
 from matchlake.operators.quality import (
     WeeklyProfile,
@@ -262,3 +263,16 @@ def backfill_results(
     scan = scan_range(lines, first, last)
     out = publish_lines(spark, scan.lines, lake, table, weeks=labels, strict=strict)
     return out._replace(missing_days=scan.missing_days)
+
+
+# DuckDB: what the results table holds after publishing view result_lines.
+BACKFILL_RESULTS_SQL = f"select * from ({VALID_RESULTS_SQL}) where weekstarting between 20240101 and 20240325"
+PUBLISH_WEEKLY_RESULTS_SQL = f"select * from ({VALID_RESULTS_SQL}) where weekstarting = 20240108"
+
+# DuckDB: the published history with every week of view result_lines republished.
+REPLACE_WEEKS_IN_HISTORY_SQL = f"""
+with batch as ({VALID_RESULTS_SQL})
+select * from batch
+union all
+select * from results_history where weekstarting not in (select weekstarting from batch)
+"""
