@@ -215,7 +215,8 @@ class WeeklyProfile:
         first = failures[0].unionByName(failures[1]).unionByName(failures[2]).groupBy(WEEK_COLUMN).agg(
             F.min("gate").alias("gate")
         )
-        gate_name = F.element_at(F.array(*[F.lit(g) for g in GATES]), F.col("gate") + 1)
+        gate = F.col("gate")
+        gate_name = F.when(gate == 0, GATES[0]).when(gate == 1, GATES[1]).when(gate == 2, GATES[2])
         return self.counts.join(first, WEEK_COLUMN, "left").select(
             WEEK_COLUMN,
             F.col("gate").isNull().alias("passed"),

@@ -187,7 +187,7 @@ def _publish_staged(
     report = profile_of_checked(staged).validation_report()
     if run_weeks:
         _write_partitioned(report, lake.validation_reports, WEEK_COLUMN)
-    written_report = _read_weeks(spark, lake.validation_reports, run_weeks)
+    written_report = _read_weeks(spark, lake.validation_reports, run_weeks, REPORT_DDL)
     if strict and written_report is not None:
         enforce(written_report)
 
@@ -205,7 +205,7 @@ def _publish_staged(
     return Published(
         results,
         _or_empty(spark, written_report, REPORT_DDL),
-        _or_empty(spark, _read_weeks(spark, lake.quarantined_lines, run_weeks), QUARANTINE_DDL),
+        _or_empty(spark, _read_weeks(spark, lake.quarantined_lines, run_weeks, QUARANTINE_DDL), QUARANTINE_DDL),
         spark.createDataFrame([], "d INT"),
     )
 
@@ -220,10 +220,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def _read_weeks(spark: SparkSession, path: str, weeks: list[int]) -> DataFrame | None:
+def _read_weeks(spark: SparkSession, path: str, weeks: list[int], ddl: str) -> DataFrame | None:
     if not weeks or not _exists(spark, path):
         return None
-    return spark.read.parquet(path).where(F.col(WEEK_COLUMN).isin(weeks))
+    # The schema is given: a write of no rows leaves a folder without data files.
+    return spark.read.schema(ddl).parquet(path).where(F.col(WEEK_COLUMN).isin(weeks))
 
 
 def publish_weekly_results(
