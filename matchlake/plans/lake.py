@@ -28,6 +28,42 @@ def _writer(df: DataFrame, partition_column: str, max_records_per_file: int | No
     return writer
 
 
+def replace_partitions(
+    df: DataFrame,
+    path: str,
+    column: str,
+    keys,
+    max_records_per_file: int | None = None,
+) -> None:
+    """Write ``df`` as Parquet partitioned by ``column``, replacing exactly the partitions ``keys``.
+
+    Keys with rows are replaced by one dynamic-overwrite write. A key without
+    rows whose partition already exists is overwritten with an empty data
+    file that carries the schema, so rows an earlier run left there are gone;
+    on a fresh folder that costs nothing. Other partitions stay untouched.
+    ``df`` must hold only listed keys.
+    """
+    keys = set(keys)
+    written = {r[column] for r in df.select(column).distinct().collect()}  # at most len(keys) rows
+    stray = written - keys
+    if stray:
+        raise ValueError(f"rows for {column} values outside the requested ones: {sorted(stray)}")
+    if written:
+        _writer(df, column, max_records_per_file).parquet(path)
+    spark = df.sparkSession
+    stale = [k for k in sorted(keys - written) if _exists(spark, f"{path.rstrip('/')}/{column}={k}")]
+    if stale:
+        empty = spark.createDataFrame([], df.drop(column).schema)
+        for key in stale:
+            empty.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={key}")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def write_raw_days(
     records: DataFrame,
     root: str,
@@ -36,21 +72,23 @@ def write_raw_days(
 ) -> None:
     """Write ``d, record`` rows as JSON Lines folders ``<root>/d=yyyyMMdd/``.
 
-    Every day in ``days`` is replaced wholly: days with records through one
-    dynamic-overwrite write, days without any as an empty but readable folder
-    (a partition that receives no rows would otherwise keep its old lines).
-    Days not listed are left untouched. ``records`` must hold only listed days.
+    Every day in ``days`` is replaced wholly, in one dynamic-overwrite write:
+    each requested day also receives one blank line, so a day without records
+    becomes a readable folder holding no record (JSON Lines readers skip
+    blank lines) and a partition never keeps old lines for want of new rows.
+    Days not listed are left untouched; a record for an unlisted day fails
+    the write.
     """
     spark = records.sparkSession
-    written = {r["d"] for r in records.select("d").distinct().collect()}  # at most len(days) rows
-    stray = written - set(days)
-    if stray:
-        raise ValueError(f"records for days outside the requested range: {sorted(stray)}")
-    _writer(records.select(F.col("d").cast("int").alias("d"), F.col("record").alias("value")), "d",
-            max_records_per_file).text(root)
-    empty = spark.createDataFrame([], "value STRING")
-    for day in sorted(set(days) - written):
-        empty.write.mode("overwrite").text(f"{root.rstrip('/')}/d={day}")
+    listed = F.col("d").isin(*days)
+    values = records.select(
+        F.col("d").cast("int").alias("d"),
+        F.when(listed, F.col("record"))
+        .otherwise(F.raise_error(F.concat(F.lit("record for a day outside the requested range: "), F.col("d"))))
+        .alias("value"),
+    )
+    blank = spark.createDataFrame([(d, "") for d in days], "d INT, value STRING")
+    _writer(values.unionByName(blank), "d", max_records_per_file).text(root)
 
 
 def read_raw_days(spark: SparkSession, root: str, days: list[int]) -> DataFrame:
@@ -63,9 +101,19 @@ def read_raw_days(spark: SparkSession, root: str, days: list[int]) -> DataFrame:
                                                           F.col("value").alias("record"))
 
 
-def write_weekly_parquet(results: DataFrame, target: str, max_records_per_file: int | None = None) -> None:
-    """Write results rows partitioned by ``weekstarting``, replacing only the weeks present."""
-    _writer(results.select(*TABLE_COLUMNS), WEEK_COLUMN, max_records_per_file).parquet(target)
+def write_weekly_parquet(
+    results: DataFrame, target: str, max_records_per_file: int | None = None, weeks=None
+) -> None:
+    """Write results rows partitioned by ``weekstarting``, replacing only the weeks present.
+
+    With ``weeks``, exactly those weeks are replaced, and a listed week
+    without rows is emptied.
+    """
+    rows = results.select(*TABLE_COLUMNS)
+    if weeks is None:
+        _writer(rows, WEEK_COLUMN, max_records_per_file).parquet(target)
+    else:
+        replace_partitions(rows, target, WEEK_COLUMN, weeks, max_records_per_file)
 
 
 def read_weekly_parquet(spark: SparkSession, target: str) -> DataFrame:

@@ -39,7 +39,7 @@ from matchlake.operators.quality import (
     week_counts,
     with_week,
 )
-from matchlake.plans.lake import register_results_table, write_weekly_parquet
+from matchlake.plans.lake import register_results_table, replace_partitions, write_weekly_parquet
 from matchlake.sources.raw_zone import scan_range
 from matchlake.sources.staged import parse_lines
 
@@ -195,9 +195,9 @@ def _publish_staged(
         WEEK_COLUMN, "d", "file_name", "line_no", "line", "errors"
     )
     if run_weeks:
-        _write_partitioned(quarantine, lake.quarantined_lines, WEEK_COLUMN)
+        replace_partitions(quarantine, lake.quarantined_lines, WEEK_COLUMN, run_weeks)
         rows = staged.where(F.size("errors") == 0).select(*RESULT_COLUMNS, WEEK_COLUMN)
-        write_weekly_parquet(rows, lake.results)
+        write_weekly_parquet(rows, lake.results, weeks=run_weeks)
     if _exists(spark, lake.results):
         results = register_results_table(spark, table, lake.results).where(F.col(WEEK_COLUMN).isin(run_weeks))
     else:
