@@ -180,6 +180,16 @@ def project_contract_fields(spark: SparkSession, folder: str) -> DataFrame:
 # Daily pages and landing
 
 
+def date_spine(spark: SparkSession, folder: str, start: int = DEFAULT_START, end: int = DEFAULT_END) -> DataFrame:
+    """Every request day of the range, with how often it was requested and answered.
+
+    ``request_date, d, n_requests, n_ok``: the calendar of a landing run,
+    both ends included, set against the fetch log, so a day nobody asked for
+    shows up with zero requests instead of going unnoticed.
+    """
+    return payloads.request_calendar(periods.date_spine(spark, start, end), fetch_log(spark, folder))
+
+
 def fetch_daily_payloads(spark: SparkSession, folder: str, start: int = DEFAULT_START,
                          end: int = DEFAULT_END) -> DataFrame:
     return payloads.choose_daily_pages(fetch_log(spark, folder), start, end).pages

@@ -65,6 +65,45 @@ select fetch_id, edition, d, fetched_at, payload from (
 """
 
 
+def request_calendar(spine: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Days of ``spine`` with their request and success counts from a fetch log.
+
+    The fetch log is reduced to one row per day before the join, so the join
+    meets one row per day on each side however many requests there were.
+    """
+    per_day = fetches.groupBy("d").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(F.col("http_status") == 200).alias("n_ok"),
+    )
+    return spine.join(per_day, "d", "left").select(
+        "request_date",
+        "d",
+        F.coalesce(F.col("n_requests"), F.lit(0)).cast("bigint").alias("n_requests"),
+        F.coalesce(F.col("n_ok"), F.lit(0)).cast("bigint").alias("n_ok"),
+    )
+
+
+# DuckDB: the request calendar of 2024-01-01 to 2024-03-31 over view day_payloads.
+REQUEST_CALENDAR_SQL = """
+with spine as (
+    select x::date as request_date, cast(strftime(x, '%Y%m%d') as integer) as d
+    from generate_series(date '2024-01-01', date '2024-03-31', interval 1 day) t(x)
+), per_day as (
+    select d, count(*) as n_requests, count(*) filter (where http_status = 200) as n_ok
+    from day_payloads group by d
+)
+select s.request_date, s.d, coalesce(n_requests, 0)::bigint as n_requests, coalesce(n_ok, 0)::bigint as n_ok
+from spine s left join per_day p on s.d = p.d
+"""
+
+# DuckDB: edition-days of 2024-01-01 to 2024-03-31 in view day_payloads whose requests all failed.
+FAILED_FETCHES_SQL = """
+select edition, d, arg_max(http_status, (fetched_at, fetch_id)) as latest_status, max(fetched_at) as latest_fetched_at
+from day_payloads where d between 20240101 and 20240331
+group by edition, d having count(*) filter (where http_status = 200) = 0
+"""
+
+
 class Matches(NamedTuple):
     matches: DataFrame
     rejected: DataFrame
