@@ -31,12 +31,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    JSON parsing is the costly step of every job; a feed table written as a
+    few large files would otherwise be parsed by a few tasks. A scan that
+    already has enough splits is left alone, so large inputs pay no shuffle.
+    Filters and column pruning still reach the Parquet scan beneath it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def staged_listing(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "result_lines")
+    return spread(read_table(spark, folder, "result_lines"))
 
 
 def fetch_log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "day_payloads")
+    return spread(read_table(spark, folder, "day_payloads"))
 
 
 def results_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,16 +109,19 @@ class Matches(NamedTuple):
     rejected: DataFrame
 
 
-def _page_reason(payload, parsed, events) -> F.Column:
-    leagues = F.try_variant_get(events, "$", "array<variant>")
-    all_lists = F.forall(leagues, lambda x: F.coalesce(json_kind(x) == "array", F.lit(False)))
+def _page_reason(payload, parsed, events, leagues) -> F.Column:
+    """Why a page cannot be read as leagues of matches; NULL for a usable page.
+
+    ``leagues`` is ``events`` cast to an array of arrays: NULL when ``events``
+    is not an array, and a NULL element where a league is not an array.
+    """
     return (
         F.when(payload.isNull(), F.lit("no payload"))
         .when(parsed.isNull(), F.lit("not JSON"))
         .when(~is_json_object_text(payload, parsed), F.lit("not a JSON object"))
         .when(events.isNull(), F.lit("no events"))
-        .when(json_kind(events) != "array", F.lit("events is not an array"))
-        .when(~all_lists, F.lit("a league is not an array"))
+        .when(leagues.isNull(), F.lit("events is not an array"))
+        .when(F.exists(leagues, lambda league: league.isNull()), F.lit("a league is not an array"))
     )
 
 
@@ -128,30 +131,52 @@ def page_items(pages: DataFrame) -> DataFrame:
     Returns ``fetch_id, edition, d, reason, league_index, match_index, item``:
     for an unusable page one row with its ``reason`` and NULL indexes; for a
     usable page one row per match with ``item`` the match as a Variant. The
-    leagues are unnested with index-aware ``transform`` and one
-    ``explode_outer``, so matches and rejected pages come out of the same pass
-    over the parsed payload.
+    page is parsed once and its ``events`` cast once to an array of arrays;
+    the reason and the index-aware unnesting both read that cast, and one
+    ``explode`` emits matches and rejected pages from the same pass.
     """
     payload = F.col("payload")
     parsed = pages.select(
         "fetch_id", "edition", "d", "payload", F.explode(F.array(parse_json(payload))).alias("_page")
     )
     events = member(F.col("_page"), "$.events")
-    reason = _page_reason(payload, F.col("_page"), events)
-    leagues = F.try_variant_get(events, "$", "array<variant>")
+    cast = parsed.select(
+        "fetch_id",
+        "edition",
+        "d",
+        "payload",
+        "_page",
+        events.alias("_events"),
+        F.try_variant_get(events, "$", "array<array<variant>>").alias("_leagues"),
+    )
+    leagues = F.col("_leagues")
+    reason = _page_reason(payload, F.col("_page"), F.col("_events"), leagues)
     items = F.flatten(
         F.transform(
             leagues,
             lambda league, i: F.transform(
-                F.try_variant_get(league, "$", "array<variant>"),
-                lambda m, j: F.struct(i.alias("league_index"), j.alias("match_index"), m.alias("item")),
+                league, lambda m, j: F.struct(i.alias("league_index"), j.alias("match_index"), m.alias("item"))
             ),
         )
     )
-    rows = parsed.select(
-        "fetch_id", "edition", "d", reason.alias("reason"), F.explode_outer(F.when(reason.isNull(), items)).alias("_x")
+    # A rejected page yields one placeholder element, a usable one its matches
+    # (none for empty leagues), so a plain explode gives exactly the rows wanted.
+    placeholder = F.array(
+        F.struct(
+            F.lit(None).cast("int").alias("league_index"),
+            F.lit(None).cast("int").alias("match_index"),
+            F.lit(None).cast("variant").alias("item"),
+        )
+    )
+    with_reason = cast.select("fetch_id", "edition", "d", "_leagues", reason.alias("reason"))
+    rows = with_reason.select(
+        "fetch_id",
+        "edition",
+        "d",
+        "reason",
+        F.explode(F.when(F.col("reason").isNull(), items).otherwise(placeholder)).alias("_x"),
     )
-    return rows.where(F.col("reason").isNotNull() | F.col("_x").isNotNull()).select(
+    return rows.select(
         "fetch_id",
         "edition",
         "d",
