@@ -37,15 +37,20 @@ def member(value: Column, path: str) -> Column:
 
 
 def json_kind(value: Column) -> Column:
-    """The JSON kind of a Variant: string, number, boolean, null, array or object."""
-    schema = F.schema_of_variant(value)
+    """The JSON kind of a Variant: string, number, boolean, null, array or object.
+
+    Containers are recognised by a cast that only succeeds for them, so the
+    type of a large object or array is found without deriving its schema;
+    ``schema_of_variant`` is only asked about scalars, where it is cheap.
+    """
+    scalar = F.schema_of_variant(value)
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "VOID", F.lit("null"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
+        .when(F.is_variant_null(value), F.lit("null"))
+        .when(F.try_variant_get(value, "$", "map<string,variant>").isNotNull(), F.lit("object"))
+        .when(F.try_variant_get(value, "$", "array<variant>").isNotNull(), F.lit("array"))
+        .when(scalar == "STRING", F.lit("string"))
+        .when(scalar == "BOOLEAN", F.lit("boolean"))
         .otherwise(F.lit("number"))
     )
 

@@ -33,6 +33,7 @@ from matchlake.contract import (
     REQUIRED_FIELDS,
     WEEK_COLUMN,
 )
+from matchlake.plans.workspace import checkpoint_root
 from matchlake.sources.staged import RAW_LINES_SQL, RAW_RECORDS_SQL
 from matchlake.functions.values import (
     day_key_to_date,
@@ -144,8 +145,39 @@ class WeeklyProfile:
         self.counts = counts
 
     @classmethod
-    def of(cls, parsed_weekly: DataFrame) -> "WeeklyProfile":
-        return cls(field_profile(parsed_weekly, by=(WEEK_COLUMN,)), week_counts(parsed_weekly))
+    def of(cls, parsed_weekly: DataFrame, materialize: bool = True) -> "WeeklyProfile":
+        """Profile and counts of parsed lines with ``weekstarting``, in one pass."""
+        fields = field_kinds(F.col("record"), F.col("is_record"))
+        return cls.of_fields(parsed_weekly.select(WEEK_COLUMN, "is_record", fields.alias("fields")), materialize)
+
+    @classmethod
+    def of_fields(cls, lines: DataFrame, materialize: bool = True) -> "WeeklyProfile":
+        """Profile and counts from lines holding ``weekstarting, is_record, fields``.
+
+        One aggregate produces both: every line adds one entry with a NULL
+        field (kind ``record`` or ``line``) next to its ``(field, kind)``
+        entries, so line and record counts come out of the same shuffle as the
+        profile. The result is a few rows per week; with ``materialize`` it is
+        checkpointed, so each gate reads it instead of the raw lines again.
+        """
+        line_entry = F.struct(
+            F.lit(None).cast("string").alias("field"),
+            F.when(F.col("is_record"), F.lit("record")).otherwise(F.lit("line")).alias("kind"),
+        )
+        pairs = lines.select(WEEK_COLUMN, F.explode(F.concat(F.col("fields"), F.array(line_entry))).alias("fk"))
+        both = pairs.groupBy(WEEK_COLUMN, F.col("fk.field").alias("field"), F.col("fk.kind").alias("kind")).agg(
+            F.count(F.lit(1)).alias("n_rows")
+        )
+        if materialize:
+            checkpoint_root(lines.sparkSession)
+            both = both.checkpoint()
+        counts = both.where(F.col("field").isNull()).groupBy(WEEK_COLUMN).agg(
+            F.sum("n_rows").cast("bigint").alias("n_lines"),
+            F.coalesce(F.sum(F.when(F.col("kind") == "record", F.col("n_rows"))), F.lit(0)).cast("bigint").alias(
+                "n_records"
+            ),
+        )
+        return cls(both.where(F.col("field").isNotNull()), counts)
 
     def persist(self) -> "WeeklyProfile":
         return WeeklyProfile(self.profile.persist(), self.counts.persist())

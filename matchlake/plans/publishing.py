@@ -36,7 +36,6 @@ from matchlake.operators.quality import (
     contract_errors,
     enforce,
     field_kinds,
-    week_counts,
     with_week,
 )
 from matchlake.plans.lake import register_results_table, replace_partitions, write_weekly_parquet
@@ -116,11 +115,7 @@ def checked_lines(lines: DataFrame) -> DataFrame:
 
 
 def profile_of_checked(checked: DataFrame) -> WeeklyProfile:
-    pairs = checked.select(WEEK_COLUMN, F.explode("fields").alias("fk"))
-    profile = pairs.groupBy(WEEK_COLUMN, F.col("fk.field").alias("field"), F.col("fk.kind").alias("kind")).agg(
-        F.count(F.lit(1)).alias("n_rows")
-    )
-    return WeeklyProfile(profile, week_counts(checked))
+    return WeeklyProfile.of_fields(checked.select(WEEK_COLUMN, "is_record", "fields"))
 
 
 def _write_partitioned(df: DataFrame, path: str, column: str) -> None:

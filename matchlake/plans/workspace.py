@@ -18,9 +18,12 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; set to a temporary one only in local mode."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        return root
+        sc.setCheckpointDir(root)
+        return sc.getCheckpointDir() or root
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder all executors can reach")
     root = tempfile.mkdtemp(prefix="matchlake-")
