@@ -46,7 +46,8 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def staged_listing(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "result_lines"))
+    # Every use removes copies first; that shuffle already spreads the lines.
+    return read_table(spark, folder, "result_lines")
 
 
 def fetch_log(spark: SparkSession, folder: str) -> DataFrame:
