@@ -55,6 +55,23 @@ def json_kind(value: Column) -> Column:
     )
 
 
+def has_kind(value: Column, kind: str) -> Column:
+    """True when a Variant has the JSON ``kind``; NULL when the value is absent.
+
+    Cheaper than comparing :func:`json_kind`: only the one test the kind
+    needs is made, and containers are tested by cast, not by their schema.
+    """
+    if kind == "object":
+        return F.when(value.isNotNull(), F.try_variant_get(value, "$", "map<string,variant>").isNotNull())
+    if kind == "array":
+        return F.when(value.isNotNull(), F.try_variant_get(value, "$", "array<variant>").isNotNull())
+    if kind == "null":
+        return F.is_variant_null(value)
+    if kind == "string":
+        return F.schema_of_variant(value) == "STRING"
+    return json_kind(value) == kind
+
+
 def text_at(value: Column, path: str) -> Column:
     """A member as text: strings unchanged, numbers as written, containers as JSON."""
     return F.try_variant_get(value, path, "string")

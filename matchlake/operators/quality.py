@@ -37,6 +37,7 @@ from matchlake.plans.workspace import checkpoint_root
 from matchlake.sources.staged import RAW_LINES_SQL, RAW_RECORDS_SQL
 from matchlake.functions.values import (
     day_key_to_date,
+    has_kind,
     json_kind,
     member,
     week_label,
@@ -70,7 +71,7 @@ def field_kinds(record: Column, is_record: Column) -> Column:
 def contract_errors(record: Column, is_record: Column) -> Column:
     """Failing contract field names in contract order; ``[_corrupt_record]`` for non-objects."""
     flags = [
-        F.when(F.coalesce(json_kind(member(record, f"$.{name}")) != DECLARED_KINDS[name], F.lit(True)), F.lit(name))
+        F.when(F.coalesce(~has_kind(member(record, f"$.{name}"), DECLARED_KINDS[name]), F.lit(True)), F.lit(name))
         for name in CONTRACT_FIELDS
     ]
     failing = F.filter(F.array(*flags), lambda x: x.isNotNull())

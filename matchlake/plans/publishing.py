@@ -100,14 +100,15 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     """
     parsed = with_week(parse_lines(lines))
     record, is_record = F.col("record"), F.col("is_record")
-    errors = contract_errors(record, is_record)
-    return parsed.select(
+    # The errors are computed in their own step, so the two uses below read a column.
+    checked = parsed.select("*", contract_errors(record, is_record).alias("errors"))
+    return checked.select(
         "d",
         WEEK_COLUMN,
         "file_name",
         "line_no",
-        F.when(F.size(errors) > 0, F.col("line")).alias("line"),
-        errors.alias("errors"),
+        F.when(F.size("errors") > 0, F.col("line")).alias("line"),
+        "errors",
         is_record.alias("is_record"),
         field_kinds(record, is_record).alias("fields"),
         *result_columns(record),
