@@ -87,17 +87,25 @@ def with_week(lines: DataFrame, day_column: str = "d") -> DataFrame:
 # Per-record checks
 
 
+def with_errors(parsed: DataFrame) -> DataFrame:
+    """Add ``errors``, the failing contract fields of each parsed line.
+
+    The list comes out of a one-element ``explode``, so later filters and
+    projections read it as a column and cannot inline the check a second
+    time.
+    """
+    errors = contract_errors(F.col("record"), F.col("is_record"))
+    return parsed.select("*", F.explode(F.array(errors)).alias("errors"))
+
+
 def validate_records(parsed: DataFrame, keys: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """``keys, valid, errors`` for every parsed line (see ``parse_lines``)."""
-    errors = contract_errors(F.col("record"), F.col("is_record"))
-    return parsed.select(*keys, (F.size(errors) == 0).alias("valid"), errors.alias("errors"))
+    return with_errors(parsed).select(*keys, (F.size("errors") == 0).alias("valid"), "errors")
 
 
 def quarantine_records(parsed: DataFrame, keys: tuple[str, ...] = ("d", "line_no")) -> DataFrame:
     """Lines that break the record contract: ``keys, line, errors``."""
-    errors = contract_errors(F.col("record"), F.col("is_record"))
-    checked = parsed.select(*keys, "line", errors.alias("errors"))
-    return checked.where(F.size("errors") > 0)
+    return with_errors(parsed).where(F.size("errors") > 0).select(*keys, "line", "errors")
 
 
 def contract_fields_json(record: Column | str = RECORD) -> Column:

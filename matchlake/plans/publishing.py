@@ -176,11 +176,13 @@ def publish_lines(
 def _publish_staged(
     spark: SparkSession, staged: DataFrame, lake: Lake, table: str, weeks: list[int] | None, strict: bool
 ) -> Published:
-    run_weeks = sorted(r[WEEK_COLUMN] for r in staged.select(WEEK_COLUMN).distinct().collect())  # one per week
+    profile = profile_of_checked(staged)
+    # The weeks of the run come from the checkpointed profile: one row per week.
+    run_weeks = sorted(r[WEEK_COLUMN] for r in profile.counts.select(WEEK_COLUMN).collect())
     if weeks is not None and not set(run_weeks) <= set(weeks):
         raise ValueError(f"lines fall in weeks {run_weeks}, outside the requested {weeks}")
 
-    report = profile_of_checked(staged).validation_report()
+    report = profile.validation_report()
     if run_weeks:
         _write_partitioned(report, lake.validation_reports, WEEK_COLUMN)
     written_report = _read_weeks(spark, lake.validation_reports, run_weeks, REPORT_DDL)
