@@ -32,7 +32,9 @@ CASES = {
     "validation_report": (jobs.validation_report, quality.VALIDATION_REPORT_SQL),
     "quarantine_records": (jobs.quarantine_records, quality.QUARANTINE_RECORDS_SQL),
     "day_coverage": (jobs.day_coverage, raw_zone.DAY_COVERAGE_SQL),
+    "date_spine": (jobs.date_spine, payloads.REQUEST_CALENDAR_SQL),
     "fetch_daily_payloads": (jobs.fetch_daily_payloads, payloads.CHOOSE_DAILY_PAGES_SQL),
+    "failed_fetches": (jobs.failed_fetches, payloads.FAILED_FETCHES_SQL),
     "validate_records": (jobs.validate_records, quality.VALIDATE_RECORDS_SQL),
     "ingest_staged_files": (jobs.ingest_staged_files, staged.STAGED_FILE_PATHS_SQL),
     "publish_weekly_results": (jobs.publish_weekly_results, publishing.PUBLISH_WEEKLY_RESULTS_SQL),
