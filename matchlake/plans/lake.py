@@ -51,14 +51,15 @@ def replace_partitions(
     if written:
         _writer(df, column, max_records_per_file).parquet(path)
     spark = df.sparkSession
-    stale = [k for k in sorted(keys - written) if _exists(spark, f"{path.rstrip('/')}/{column}={k}")]
+    stale = [k for k in sorted(keys - written) if path_exists(spark, f"{path.rstrip('/')}/{column}={k}")]
     if stale:
         empty = spark.createDataFrame([], df.drop(column).schema)
         for key in stale:
             empty.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={key}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists at ``path`` on its file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))

@@ -38,7 +38,7 @@ from matchlake.operators.quality import (
     field_kinds,
     with_week,
 )
-from matchlake.plans.lake import register_results_table, replace_partitions, write_weekly_parquet
+from matchlake.plans.lake import path_exists, register_results_table, replace_partitions, write_weekly_parquet
 from matchlake.sources.raw_zone import scan_range
 from matchlake.sources.staged import parse_lines
 
@@ -196,7 +196,7 @@ def _publish_staged(
         replace_partitions(quarantine, lake.quarantined_lines, WEEK_COLUMN, run_weeks)
         rows = staged.where(F.size("errors") == 0).select(*RESULT_COLUMNS, WEEK_COLUMN)
         write_weekly_parquet(rows, lake.results, weeks=run_weeks)
-    if _exists(spark, lake.results):
+    if path_exists(spark, lake.results):
         results = register_results_table(spark, table, lake.results).where(F.col(WEEK_COLUMN).isin(run_weeks))
     else:
         results = spark.createDataFrame([], RESULTS_TABLE_DDL)
@@ -212,14 +212,8 @@ def _or_empty(spark: SparkSession, df: DataFrame | None, ddl: str) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], ddl)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def _read_weeks(spark: SparkSession, path: str, weeks: list[int], ddl: str) -> DataFrame | None:
-    if not weeks or not _exists(spark, path):
+    if not weeks or not path_exists(spark, path):
         return None
     # The schema is given: a write of no rows leaves a folder without data files.
     return spark.read.schema(ddl).parquet(path).where(F.col(WEEK_COLUMN).isin(weeks))

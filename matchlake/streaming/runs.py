@@ -36,8 +36,8 @@ from pyspark.sql.streaming import StreamingQuery
 from matchlake.contract import TABLE_COLUMNS
 from matchlake.operators.periods import as_date, check_range, day_key, mondays, week_days
 from matchlake.plans.landing import land_days, requested_days
-from matchlake.plans.lake import write_raw_days
-from matchlake.plans.publishing import Lake, _exists, publish_lines
+from matchlake.plans.lake import path_exists, write_raw_days
+from matchlake.plans.publishing import Lake, publish_lines
 from matchlake.sources.staged import raw_line_candidates
 
 FETCH_LOG_DDL = (
@@ -88,7 +88,7 @@ def land_stream(
     """
     days = requested_days(start, end)
     lo, hi = days[0], days[-1]
-    missing = [d for d in days if not _exists(spark, f"{lake.raw}/d={d}")]
+    missing = [d for d in days if not path_exists(spark, f"{lake.raw}/d={d}")]
     if missing:
         write_raw_days(spark.createDataFrame([], "d INT, record STRING"), lake.raw, missing)
 
