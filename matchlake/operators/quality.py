@@ -1,6 +1,6 @@
 """Record contract checks and the weekly publish gates.
 
-Two levels of checking exist, as in the feed's original pipeline:
+Checking happens at two levels:
 
 * **Per record** (:func:`validate_records`): a line is valid when it is a JSON
   object whose ten contract fields are present, not null and of the declared
