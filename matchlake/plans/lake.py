@@ -34,9 +34,13 @@ def replace_partitions(
     column: str,
     keys,
     max_records_per_file: int | None = None,
+    present=None,
 ) -> None:
     """Write ``df`` as Parquet partitioned by ``column``, replacing exactly the partitions ``keys``.
 
+    ``present``, when the caller already knows it, is the set of keys that
+    have rows; it saves a pass over ``df`` to find them.
+
     Keys with rows are replaced by one dynamic-overwrite write. A key without
     rows whose partition already exists is overwritten with an empty data
     file that carries the schema, so rows an earlier run left there are gone;
@@ -44,7 +48,10 @@ def replace_partitions(
     ``df`` must hold only listed keys.
     """
     keys = set(keys)
-    written = {r[column] for r in df.select(column).distinct().collect()}  # at most len(keys) rows
+    if present is None:
+        written = {r[column] for r in df.select(column).distinct().collect()}  # at most len(keys) rows
+    else:
+        written = set(present)
     stray = written - keys
     if stray:
         raise ValueError(f"rows for {column} values outside the requested ones: {sorted(stray)}")
