@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from matchlake.contract import REPORT_COLUMNS, TABLE_COLUMNS, WEEK_COLUMN
 from matchlake.operators import flatten, periods, quality, reports
 from matchlake.plans import lake as lake_io
-from matchlake.plans.landing import land_raw_days as land
+from matchlake.plans.landing import land_raw_days as land, landing_day_counts as day_counts
 from matchlake.plans.publishing import Lake, backfill_results as backfill, publish_lines
 from matchlake.plans.publishing import publish_weekly_results as publish_week
 from matchlake.plans.workspace import run_folder, table_name
@@ -231,6 +231,13 @@ def land_raw_days(spark: SparkSession, folder: str, start: int = DEFAULT_START,
     return land(spark, fetch_log(spark, folder), lake, start, end).records
 
 
+def landing_day_counts(spark: SparkSession, folder: str, start: int = DEFAULT_START,
+                       end: int = DEFAULT_END) -> DataFrame:
+    """Land the range, then count per request day what went where, to reconcile the run."""
+    lake = Lake(run_folder(spark, "land-counts"))
+    return day_counts(spark, land(spark, fetch_log(spark, folder), lake, start, end), start, end)
+
+
 def write_raw_daily(spark: SparkSession, folder: str, start: int = DEFAULT_START, end: int = DEFAULT_END) -> DataFrame:
     lake = Lake(run_folder(spark, "raw"))
     return land(spark, fetch_log(spark, folder), lake, start, end).records

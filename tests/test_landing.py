@@ -144,3 +144,39 @@ def test_resume_skips_completed_days(spark, small):
 def test_reversed_range_fails(spark, small):
     with pytest.raises(ValueError):
         land_raw_days(spark, jobs.fetch_log(spark, small), Lake(run_folder(spark, "test-bad")), 20240110, 20240101)
+
+
+def expected_day_counts(folder: str, start: int = 20240101, end: int = 20240331) -> dict:
+    counts = {}
+
+    def bump(d, i):
+        counts.setdefault(d, [0, 0, 0, 0])[i] += 1
+
+    for row in chosen_pages(folder, start, end).itertuples():
+        leagues = usable_leagues(row.payload)
+        if leagues is None:
+            bump(row.d, 2)
+            continue
+        for league in leagues:
+            for match in league:
+                bump(row.d, 0 if is_valid(match) else 1)
+    log = pd.read_parquet(f"{folder}/day_payloads.parquet")
+    ranged = log[log.d.between(start, end)]
+    answered = ranged.assign(ok=ranged.http_status == 200).groupby(["edition", "d"]).ok.any()
+    for (_, d), ok in answered.items():
+        if not ok:
+            bump(d, 3)
+    return counts
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_landing_day_counts_match_plain_reading(spark, request, which):
+    folder = request.getfixturevalue(which)
+    rows = jobs.landing_day_counts(spark, folder).collect()
+    assert len(rows) == 91 and len({r["d"] for r in rows}) == 91
+    got = {
+        r["d"]: [r["n_landed"], r["n_quarantined_records"], r["n_rejected_payloads"], r["n_failed_editions"]]
+        for r in rows
+        if (r["n_landed"], r["n_quarantined_records"], r["n_rejected_payloads"], r["n_failed_editions"]) != (0, 0, 0, 0)
+    }
+    assert got == expected_day_counts(folder)
