@@ -110,18 +110,18 @@ def read_raw_days(spark: SparkSession, root: str, days: list[int]) -> DataFrame:
 
 
 def write_weekly_parquet(
-    results: DataFrame, target: str, max_records_per_file: int | None = None, weeks=None
+    results: DataFrame, target: str, max_records_per_file: int | None = None, weeks=None, present=None
 ) -> None:
     """Write results rows partitioned by ``weekstarting``, replacing only the weeks present.
 
     With ``weeks``, exactly those weeks are replaced, and a listed week
-    without rows is emptied.
+    without rows is emptied; ``present`` is as for :func:`replace_partitions`.
     """
     rows = results.select(*TABLE_COLUMNS)
     if weeks is None:
         _writer(rows, WEEK_COLUMN, max_records_per_file).parquet(target)
     else:
-        replace_partitions(rows, target, WEEK_COLUMN, weeks, max_records_per_file)
+        replace_partitions(rows, target, WEEK_COLUMN, weeks, max_records_per_file, present=present)
 
 
 def read_weekly_parquet(spark: SparkSession, target: str) -> DataFrame:

@@ -189,13 +189,21 @@ def _publish_staged(
     if strict and written_report is not None:
         enforce(written_report)
 
-    quarantine = staged.where(F.size("errors") > 0).select(
-        WEEK_COLUMN, "d", "file_name", "line_no", "line", "errors"
-    )
+    bad, good = F.size("errors") > 0, F.size("errors") == 0
+    quarantine = staged.where(bad).select(WEEK_COLUMN, "d", "file_name", "line_no", "line", "errors")
     if run_weeks:
-        replace_partitions(quarantine, lake.quarantined_lines, WEEK_COLUMN, run_weeks)
-        rows = staged.where(F.size("errors") == 0).select(*RESULT_COLUMNS, WEEK_COLUMN)
-        write_weekly_parquet(rows, lake.results, weeks=run_weeks)
+        # One small aggregate (a row per week) tells which weeks have rows in each output.
+        per_week = staged.groupBy(WEEK_COLUMN).agg(
+            F.count_if(bad).alias("n_bad"), F.count_if(good).alias("n_good")
+        ).collect()
+        replace_partitions(
+            quarantine, lake.quarantined_lines, WEEK_COLUMN, run_weeks,
+            present={r[WEEK_COLUMN] for r in per_week if r["n_bad"]},
+        )
+        rows = staged.where(good).select(*RESULT_COLUMNS, WEEK_COLUMN)
+        write_weekly_parquet(
+            rows, lake.results, weeks=run_weeks, present={r[WEEK_COLUMN] for r in per_week if r["n_good"]}
+        )
     if path_exists(spark, lake.results):
         results = register_results_table(spark, table, lake.results).where(F.col(WEEK_COLUMN).isin(run_weeks))
     else:
