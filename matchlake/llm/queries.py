@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from matchlake.llm import fingerprints, language_model, mixing, packing, quality, token_files
+from matchlake.llm import (
+    fingerprints,
+    language_model,
+    mixing,
+    near_copies,
+    packing,
+    quality,
+    similar_vectors,
+    token_files,
+)
 from matchlake.llm.tokens import tokenizer_file
 from matchlake.plans.workspace import run_folder
 
@@ -48,3 +57,13 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     """How much every document is like those labelled as good."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return language_model.score(docs, spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1"))
+
+
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate embeddings of one label, at a cosine of 0.93 or more."""
+    return similar_vectors.link_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), 0.93)
+
+
+def class_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies of every document, at a likeness of 0.8 or more in five-word shingles."""
+    return near_copies.near_copy_classes(spark.read.parquet(f"{folder}/documents.parquet"))
