@@ -11,6 +11,7 @@ from matchlake.llm import (
     near_copies,
     packing,
     quality,
+    repeated_bytes,
     similar_vectors,
     token_files,
 )
@@ -67,3 +68,8 @@ def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def class_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies of every document, at a likeness of 0.8 or more in five-word shingles."""
     return near_copies.near_copy_classes(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur more than once."""
+    return repeated_bytes.remove_repeated(spark.read.parquet(f"{folder}/documents.parquet")).drop("kept")
