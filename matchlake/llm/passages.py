@@ -8,7 +8,8 @@ all windows that repeat it lie in runs with that hash.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import hashlib
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, functions as F
 from matchlake.llm.text_arrays import byte_blocks
 
 Runs = tuple[np.ndarray, ...]
+#: The windows of anchors that occur more often than this are dealt to all tasks, each by its own digest.
+COMMON = 1000
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -72,3 +75,36 @@ def repeated_runs(docs: DataFrame, find: Callable[[np.ndarray, np.ndarray], Runs
     counts = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     places = F.struct("key", "n", "anchor", "low", "high")
     return found.join(counts, "key").groupBy("doc_id", "text_key").agg(F.collect_set(places).alias("runs"))
+
+
+def write_strings(
+    docs: DataFrame, places: DataFrame, length: int, split: Callable[[bytes], Sequence], join: Callable, path: str
+) -> None:
+    """Cut the string that each run covers out of its text: its owner, ``low``, ``at`` (the anchor in it), ``string``.
+
+    ``split`` turns a text into its units and ``join`` some of them into bytes; ``length`` is that of a window. Runs
+    of common keys have no ``key`` and give the digest of each window instead of one string.
+    """
+    names = ["doc_id", "text_key", "key", "low", "at", "string"]
+    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text_key, text, found in zip(*batch.columns, strict=True):
+                units, rows = split(text.as_py()), []
+                for run in found.as_py():
+                    low, high, anchor = run["low"], run["high"], run["anchor"]
+                    if run["n"] <= COMMON:
+                        rows.append((run["key"], low, anchor - low, join(units[low : high + length])))
+                        continue
+                    for p in range(low, high + 1):
+                        digest = hashlib.blake2b(join(units[p : p + length]), digest_size=16).digest()
+                        rows.append((None, p, anchor - p, digest))
+                owner = [pa.array([x.as_py()] * len(rows), pa.int64()) for x in (doc_id, text_key)]
+                columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays(owner + columns, names)
+
+    same = docs["doc_id"].eqNullSafe(places["doc_id"]) & (docs["text_key"] == places["text_key"])
+    held = docs.join(places, same).select(docs["doc_id"], docs["text_key"], F.col("text").cast("binary"), "runs")
+    cuts = held.mapInArrow(cut, "doc_id long, text_key long, key long, low int, at int, string binary")
+    cuts.withColumn("mark", F.xxhash64("string")).write.parquet(path)

@@ -12,6 +12,7 @@ from matchlake.llm import (
     packing,
     quality,
     repeated_bytes,
+    repeated_words,
     similar_vectors,
     token_files,
 )
@@ -73,3 +74,8 @@ def class_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the strings of 200 bytes that occur more than once."""
     return repeated_bytes.remove_repeated(spark.read.parquet(f"{folder}/documents.parquet")).drop("kept")
+
+
+def remove_seen_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the sequences of 13 words that an earlier document has."""
+    return repeated_words.remove_seen(spark.read.parquet(f"{folder}/documents.parquet")).drop("kept")

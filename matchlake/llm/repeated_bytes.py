@@ -16,14 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from matchlake.llm.passages import Runs, identified, repeated_runs, runs
+from matchlake.llm.passages import Runs, identified, repeated_runs, runs, write_strings
 from matchlake.llm.text_arrays import BASE, BASE_INVERSE, mix, powers, prefix_hashes, substring_hashes
 from matchlake.plans.workspace import run_folder
 
 LENGTH = 200
 ANCHOR = 64
-#: The windows of anchors that occur more often than this are dealt to all tasks, each by its own digest.
-COMMON = 1000
 #: About as many strings are sorted together.
 SHARD_STRINGS = 20_000
 
@@ -125,36 +123,6 @@ def verified(s: Suffixes, a: np.ndarray, b: np.ndarray, left: np.ndarray, right:
     return bool((s.data[np.repeat(s.at[a] - left, sizes) + step] == s.data[np.repeat(s.at[b] - left, sizes) + step]).all())
 
 
-def write_strings(docs: DataFrame, places: DataFrame, length: int, path: str) -> None:
-    """Cut the string that each run covers out of its text: its owner, ``low``, ``at`` (the anchor in it), ``string``.
-
-    Runs of common keys have no ``key`` and give the digest of each window instead of one string.
-    """
-    names = ["doc_id", "text_key", "key", "low", "at", "string"]
-    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text_key, text, found in zip(*batch.columns, strict=True):
-                text, rows = text.as_py(), []
-                for run in found.as_py():
-                    low, high, anchor = run["low"], run["high"], run["anchor"]
-                    if run["n"] <= COMMON:
-                        rows.append((run["key"], low, anchor - low, text[low : high + length]))
-                        continue
-                    for p in range(low, high + 1):
-                        digest = hashlib.blake2b(text[p : p + length], digest_size=16).digest()
-                        rows.append((None, p, anchor - p, digest))
-                owner = [pa.array([x.as_py()] * len(rows), pa.int64()) for x in (doc_id, text_key)]
-                columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(owner + columns, names)
-
-    same = docs["doc_id"].eqNullSafe(places["doc_id"]) & (docs["text_key"] == places["text_key"])
-    held = docs.join(places, same).select(docs["doc_id"], docs["text_key"], F.col("text").cast("binary"), "runs")
-    cuts = held.mapInArrow(cut, "doc_id long, text_key long, key long, low int, at int, string binary")
-    cuts.withColumn("mark", F.xxhash64("string")).write.parquet(path)
-
-
 def repeated_strings(strings: DataFrame, length: int) -> DataFrame:
     """``key, mark, left, right``: of each distinct string, how much around its anchor repeats elsewhere."""
     shards = strings.count() // SHARD_STRINGS + 1
@@ -182,7 +150,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "repeated-bytes")
     docs = identified(docs)
     places = repeated_runs(docs, lambda data, offsets: byte_runs(data, offsets, length), folder)
-    write_strings(docs, places, length, f"{folder}/strings")
+    write_strings(docs, places, length, bytes, bytes, f"{folder}/strings")
     strings = spark.read.parquet(f"{folder}/strings")
     parts = repeated_strings(strings, length)
     same = strings["key"].eqNullSafe(parts["key"]) & (strings["mark"] == parts["mark"])
