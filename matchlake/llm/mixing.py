@@ -62,20 +62,19 @@ def schedule(weights: DataFrame) -> DataFrame:
 
 
 def number_in_source(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``number``, from 0 within each source, without ever gathering a source in one task.
+    """``source, row`` and ``number``, from 0 within each source, without ever gathering a source in one task.
 
     A source is split by a hash of ``doc_id``; the parts are numbered apart and then follow each other.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
-    earlier = Window.partitionBy("_source").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = docs.groupBy(F.col("source").alias("_source"), F.col("_part").alias("_of")).agg(F.count("*").alias("_n"))
-    sizes = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    within = F.row_number().over(Window.partitionBy("source", "_part").orderBy("doc_id", F.xxhash64(*docs.columns)))
-    numbered = docs.withColumn("_within", within - 1)
-    same = numbered["source"].eqNullSafe(sizes["_source"]) & (numbered["_part"] == sizes["_of"])
-    number = (F.col("_before") + F.col("_within")).alias("number")
-    return numbered.join(sizes, same).select(*[c for c in docs.columns if c != "_part"], number)
+    docs = docs.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
+    earlier = Window.partitionBy("of").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = docs.groupBy(F.col("source").alias("of"), F.col("part").alias("at")).agg(F.count("*").alias("n"))
+    sizes = sizes.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    within = F.row_number().over(Window.partitionBy("source", "part").orderBy("doc_id", F.xxhash64("row"))) - 1
+    same = docs["source"].eqNullSafe(sizes["of"]) & (docs["part"] == sizes["at"])
+    numbered = docs.withColumn("within", within).join(sizes, same)
+    return numbered.select("source", "row", (F.col("before") + F.col("within")).alias("number"))
 
 
 def interleave(docs: DataFrame, weights: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -85,17 +84,16 @@ def interleave(docs: DataFrame, weights: DataFrame, block_rows: int = BLOCK_ROWS
     there or has no weight comes after all others, with a null position. When a source runs out, its slots stay
     empty and the others keep their proportions. An own column ``mix_position`` is replaced.
     """
-    docs = docs.drop("mix_position")
-    plan = schedule(weights).withColumnRenamed("source", "_source")
-    periods = plan.groupBy("_source").agg(F.first("weight").alias("_weight")).withColumnRenamed("_source", "_of")
-    numbered = number_in_source(docs)
-    numbered = numbered.join(F.broadcast(periods), numbered["source"].eqNullSafe(periods["_of"]), "left")
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "mix_position"]).alias("row")
+    numbered = number_in_source(docs.select("doc_id", "source", rest))
+    plan = schedule(weights).select(F.col("source").alias("of"), "weight", "total", "slot", "nth")
+    shares = plan.select(F.col("of").alias("sharing"), F.col("weight").alias("share")).distinct()
+    numbered = numbered.join(F.broadcast(shares), numbered["source"].eqNullSafe(shares["sharing"]), "left")
     block = F.floor(F.col("number") / block_rows)
-    numbered = numbered.withColumn("_nth", (block % F.col("_weight")).cast("int"))
-    same = numbered["source"].eqNullSafe(plan["_source"]) & (numbered["_nth"] == plan["nth"])
-    slot = F.floor(block / F.col("_weight")) * F.col("total") + F.col("slot")
+    same = numbered["source"].eqNullSafe(plan["of"]) & ((block % F.col("share")) == plan["nth"])
+    slot = F.floor(block / F.col("weight")) * F.col("total") + F.col("slot")
     position = (slot * block_rows + F.col("number") % block_rows).cast("long")
-    return numbered.join(F.broadcast(plan), same, "left").select(*docs.columns, position.alias("mix_position"))
+    return numbered.join(F.broadcast(plan), same, "left").select("row.*", position.alias("mix_position"))
 
 
 def in_mixed_order(mixed: DataFrame) -> DataFrame:

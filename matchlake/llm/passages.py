@@ -22,9 +22,13 @@ Runs = tuple[np.ndarray, ...]
 COMMON = 1000
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` with null texts empty and ``text_key``, which tells rows of one id apart by their text."""
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+def identified(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``text`` (null: empty), ``text_key``, which tells rows of one id apart, and ``row``.
+
+    ``row`` holds the ``carried`` columns, out of the way of the names used here.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in carried] or [F.lit(None).cast("boolean").alias("none")])
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), row.alias("row"))
     return docs.withColumn("text_key", F.xxhash64("doc_id", "text"))
 
 

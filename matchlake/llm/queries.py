@@ -73,7 +73,7 @@ def class_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the strings of 200 bytes that occur more than once."""
-    return repeated_bytes.remove_repeated(spark.read.parquet(f"{folder}/documents.parquet")).drop("kept")
+    return repeated_bytes.remove_repeated(spark.read.parquet(f"{folder}/documents.parquet")).drop("row", "kept")
 
 
 def remove_seen_words(spark: SparkSession, folder: str) -> DataFrame:

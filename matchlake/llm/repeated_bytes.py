@@ -10,7 +10,7 @@ far they agree to the left. What is to be removed is then verified byte by byte.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -140,15 +140,16 @@ def repeated_strings(strings: DataFrame, length: int) -> DataFrame:
     return rest.applyInArrow(sort, "key long, mark long, left int, right int").where("right > 0").union(single)
 
 
-def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeated(docs: DataFrame, length: int = LENGTH, carried: Sequence[str] = ()) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Texts are UTF-8 bytes (null: empty). Strings may overlap each other and occur in one document or in several;
     they are judged on the texts as given. One row per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``,
-    ``n_spans`` (maximal removed runs), ``kept`` (the remaining bytes) and ``kept_sha256``.
+    ``n_spans`` (maximal removed runs), ``kept`` (the remaining text, without characters that lost a part),
+    ``kept_sha256`` (of all remaining bytes) and ``row``, which holds the ``carried`` columns.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "repeated-bytes")
-    docs = identified(docs)
+    docs = identified(docs, carried)
     places = repeated_runs(docs, lambda data, offsets: byte_runs(data, offsets, length), folder)
     write_strings(docs, places, length, bytes, bytes, f"{folder}/strings")
     strings = spark.read.parquet(f"{folder}/strings")
@@ -161,23 +162,22 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [cut_spans(t.as_py(), s.as_py() or []) for t, s in zip(*batch.columns[1:], strict=True)]
-            columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), KINDS, strict=True)] if rows else []
-            if rows:
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], REMOVED)
+            rows = [cut_spans(t.as_py(), s.as_py() or []) for t, s in zip(*batch.columns[2:], strict=True)]
+            columns = list(zip(*rows, strict=True)) or [()] * 5
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
+            columns = [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], schema.names)
 
     owned = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (docs["text_key"] == F.col("_text_key"))
-    held = docs.join(spans, owned, "left").select("doc_id", F.col("text").cast("binary"), "spans")
-    return held.mapInArrow(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
-    )
+    held = docs.join(spans, owned, "left").select("row", "doc_id", F.col("text").cast("binary"), "spans")
+    schema = held.select("row", "doc_id").schema
+    for name in ("n_bytes", "n_removed", "n_spans"):
+        schema = schema.add(name, "long")
+    schema = schema.add("kept", "string").add("kept_sha256", "string")
+    return held.mapInArrow(remove, schema)
 
 
-REMOVED = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"]
-KINDS = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string())
-
-
-def cut_spans(text: bytes, spans: list[dict]) -> tuple[int, int, int, bytes, str]:
+def cut_spans(text: bytes, spans: list[dict]) -> tuple[int, int, int, str, str]:
     """Sizes, number of maximal runs removed and what is left of a text without its spans."""
     kept, end, n = [], -1, 0
     for start, stop in sorted((s["start"], s["end"]) for s in spans):
@@ -186,4 +186,4 @@ def cut_spans(text: bytes, spans: list[dict]) -> tuple[int, int, int, bytes, str
             n += 1
         end = max(end, stop)
     kept = b"".join([*kept, text[max(end, 0) :]])
-    return len(text), len(text) - len(kept), n, kept, hashlib.sha256(kept).hexdigest()
+    return len(text), len(text) - len(kept), n, kept.decode(errors="ignore"), hashlib.sha256(kept).hexdigest()
