@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from matchlake.llm.passages import Runs, identified, repeated_runs, runs, write_strings
-from matchlake.llm.text_arrays import BASE, BASE_INVERSE, mix, powers, prefix_hashes, substring_hashes
+from matchlake.llm.passages import Runs, Units, find_runs, identified, write_strings
+from matchlake.llm.text_arrays import BASE, BASE_INVERSE, BYTE_CODES, mix, powers, prefix_hashes, substring_hashes
 from matchlake.plans.workspace import run_folder
 
 LENGTH = 200
@@ -26,10 +26,13 @@ ANCHOR = 64
 SHARD_STRINGS = 20_000
 
 
-def byte_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> Runs:
-    """Runs of ``length``-byte windows of each row."""
-    at = np.arange(max(0, len(data) - ANCHOR + 1))
-    return runs(mix(substring_hashes(prefix_hashes(data), at, at + ANCHOR)), offsets, length, ANCHOR)
+def byte_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[Units, Runs]:
+    """The bytes of a block and the runs of its ``length``-byte windows."""
+    at = np.arange(len(data))
+    starts = at[: max(0, len(data) - ANCHOR + 1)]
+    anchors = mix(substring_hashes(prefix_hashes(data), starts, starts + ANCHOR))
+    units = Units(at, at + 1, offsets, anchors, BYTE_CODES[data])
+    return units, find_runs(units, length, ANCHOR)
 
 
 class Suffixes:
@@ -126,7 +129,7 @@ def verified(s: Suffixes, a: np.ndarray, b: np.ndarray, left: np.ndarray, right:
 def repeated_strings(strings: DataFrame, length: int) -> DataFrame:
     """``key, mark, left, right``: of each distinct string, how much around its anchor repeats elsewhere."""
     shards = strings.count() // SHARD_STRINGS + 1
-    distinct = strings.groupBy("key", "mark", "string").agg(F.count("*").alias("n"), F.min("at").alias("at"))
+    distinct = strings.groupBy("key", "mark", "string").agg(F.sum("copies").alias("n"), F.min("at").alias("at"))
     single = distinct.where("key is null and n > 1").select("key", "mark", "at", (length - F.col("at")).alias("right"))
 
     def sort(table: pa.Table) -> pa.Table:
@@ -150,15 +153,15 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, carried: Sequence[str
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "repeated-bytes")
     docs = identified(docs, carried)
-    places = repeated_runs(docs, lambda data, offsets: byte_runs(data, offsets, length), folder)
-    write_strings(docs, places, length, bytes, bytes, f"{folder}/strings")
-    strings = spark.read.parquet(f"{folder}/strings")
+    write_strings(docs, lambda data, offsets: byte_runs(data, offsets, length), length, bytes, False, f"{folder}/strings")
+    found = spark.read.parquet(f"{folder}/strings")
+    strings = found.where("string is not null")
     parts = repeated_strings(strings, length)
     same = strings["key"].eqNullSafe(parts["key"]) & (strings["mark"] == parts["mark"])
     anchor = F.col("low") + F.col("at")
-    span = F.struct((anchor - F.col("left")).alias("start"), (anchor + F.col("right")).alias("end"))
-    owner = strings["doc_id"].alias("_doc_id"), strings["text_key"].alias("_text_key")
-    spans = strings.join(parts, same).groupBy(*owner).agg(F.collect_set(span).alias("spans"))
+    partly = strings.join(parts, same).select("doc", "tag", anchor - F.col("left"), anchor + F.col("right"))
+    spans = found.where("string is null").select("doc", "tag", "low", "end").union(partly)
+    spans = spans.groupBy("doc", "tag").agg(F.collect_set(F.struct("low", "end")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,8 +171,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, carried: Sequence[str
             columns = [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], schema.names)
 
-    owned = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (docs["text_key"] == F.col("_text_key"))
-    held = docs.join(spans, owned, "left").select("row", "doc_id", F.col("text").cast("binary"), "spans")
+    held = docs.join(spans, ["doc", "tag"], "left").select("row", "doc_id", F.col("text").cast("binary"), "spans")
     schema = held.select("row", "doc_id").schema
     for name in ("n_bytes", "n_removed", "n_spans"):
         schema = schema.add(name, "long")
@@ -180,7 +182,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, carried: Sequence[str
 def cut_spans(text: bytes, spans: list[dict]) -> tuple[int, int, int, str, str]:
     """Sizes, number of maximal runs removed and what is left of a text without its spans."""
     kept, end, n = [], -1, 0
-    for start, stop in sorted((s["start"], s["end"]) for s in spans):
+    for start, stop in sorted((s["low"], s["end"]) for s in spans):
         if start > end:
             kept.append(text[max(end, 0) : start])
             n += 1

@@ -16,15 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from matchlake.llm.passages import Runs, identified, repeated_runs, runs, write_strings
-from matchlake.llm.text_arrays import BASE, mix, word_hashes
+from matchlake.llm.passages import LAST, Runs, Units, find_runs, identified, write_strings
+from matchlake.llm.text_arrays import BASE, mix, prefix_hashes, substring_hashes, words
 from matchlake.plans.workspace import run_folder
 
 WINDOW = 13
-ANCHOR = 5
+ANCHOR = 4
 SHARD_PASSAGES = 20_000
-#: Stands for a missing ``doc_id``: no document is later.
-LAST = (1 << 63) - 1
 
 
 class WaveletTree:
@@ -100,20 +98,21 @@ class PassageIndex:
         return np.split(own, np.cumsum(counts)[:-1])
 
 
-def word_runs(data: np.ndarray, offsets: np.ndarray, window: int = WINDOW) -> Runs:
-    """Runs of windows of words of each row."""
-    hashes, first = word_hashes(data, offsets)
-    total = np.zeros(max(0, len(hashes) - ANCHOR + 1), np.uint64)
+def word_runs(data: np.ndarray, offsets: np.ndarray, window: int = WINDOW) -> tuple[Units, Runs]:
+    """The words of a block and the runs of its windows of ``window`` words."""
+    start, end, first = words(data, offsets)
+    hashes = mix(substring_hashes(prefix_hashes(data), start, end))
+    anchors = np.zeros(max(0, len(hashes) - ANCHOR + 1), np.uint64)
     for k in range(ANCHOR):
-        total = mix(total * np.uint64(BASE) + hashes[k : k + len(total)])
-    return runs(total, first, window, ANCHOR)
+        anchors = mix(anchors * np.uint64(BASE) + hashes[k : k + len(anchors)])
+    units = Units(start, end, first, anchors, hashes)
+    return units, find_runs(units, window, ANCHOR)
 
 
 def earliest_documents(strings: DataFrame, window: int) -> DataFrame:
     """``key, mark, earliest``: of each distinct passage, the smallest ``doc_id`` that each of its windows occurs in."""
     shards = strings.count() // SHARD_PASSAGES + 1
-    document = F.coalesce("doc_id", F.lit(LAST))
-    distinct = strings.groupBy("key", "mark", "string").agg(F.min(document).alias("document"))
+    distinct = strings.groupBy("key", "mark", "string").agg(F.min("doc").alias("document"))
     single = distinct.where("key is null").select("key", "mark", F.array("document").alias("earliest"))
 
     def search(table: pa.Table) -> pa.Table:
@@ -135,28 +134,29 @@ def remove_seen(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "repeated-words")
     docs = identified(docs)
-    places = repeated_runs(docs, lambda data, offsets: word_runs(data, offsets, window), folder)
-    write_strings(docs, places, window, bytes.split, b" ".join, f"{folder}/strings")
-    strings = spark.read.parquet(f"{folder}/strings")
-    found = earliest_documents(strings, window)
-    same = strings["key"].eqNullSafe(found["key"]) & (strings["mark"] == found["mark"])
-    document = F.coalesce(strings["doc_id"], F.lit(LAST))
-    seen = strings.join(found, same).where(F.array_min("earliest") < document)
-    starts = F.transform("earliest", lambda first, k: F.when(first < document, F.col("low") + k))
-    owner = strings["doc_id"].alias("_doc_id"), strings["text_key"].alias("_text_key")
-    starts = seen.select(*owner, F.array_compact(starts).alias("starts"))
-    starts = starts.groupBy("_doc_id", "_text_key").agg(F.flatten(F.collect_set("starts")).alias("starts"))
+    write_strings(
+        docs, lambda data, offsets: word_runs(data, offsets, window), window, lambda text: b" ".join(text.split()), True,
+        f"{folder}/strings",
+    )
+    found = spark.read.parquet(f"{folder}/strings")
+    strings = found.where("string is not null")
+    firsts = earliest_documents(strings, window)
+    same = strings["key"].eqNullSafe(firsts["key"]) & (strings["mark"] == firsts["mark"])
+    seen = strings.join(firsts, same).where(F.array_min("earliest") < F.col("doc"))
+    seen = seen.select("doc", "tag", "low", F.posexplode("earliest").alias("k", "first")).where("first < doc")
+    partly = seen.select("doc", "tag", F.col("low") + F.col("k"), F.col("low") + F.col("k") + window)
+    spans = found.where("string is null").select("doc", "tag", "low", "end").union(partly)
+    spans = spans.groupBy("doc", "tag").agg(F.collect_set(F.struct("low", "end")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, removed, kept = [], [], []
-            for text, at in zip(*batch.columns[1:], strict=True):
+            for text, spans in zip(*batch.columns[1:], strict=True):
                 words = text.as_py().split()
                 covers = np.zeros(len(words) + 1, np.int64)
-                if at.is_valid:
-                    at = np.unique(at.values.to_numpy())
-                    covers[at] += 1
-                    covers[at + window] -= 1
+                for span in spans.as_py() or []:
+                    covers[span["low"]] += 1
+                    covers[span["end"]] -= 1
                 left = np.flatnonzero(np.cumsum(covers)[:-1] == 0)
                 n.append(len(words))
                 removed.append(len(words) - len(left))
@@ -166,6 +166,5 @@ def remove_seen(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             columns = [batch.column("doc_id"), *columns, pa.array(digests, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept", "kept_sha256"])
 
-    owned = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (docs["text_key"] == F.col("_text_key"))
-    held = docs.join(starts, owned, "left").select("doc_id", F.col("text").cast("binary"), "starts")
+    held = docs.join(spans, ["doc", "tag"], "left").select("doc_id", F.col("text").cast("binary"), "spans")
     return held.mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept binary, kept_sha256 string")
