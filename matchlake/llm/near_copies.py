@@ -25,6 +25,9 @@ from matchlake.plans.workspace import run_folder
 BANDS, BAND_ROWS = 26, 5
 REGISTERS = BANDS * BAND_ROWS
 LIKENESS = 0.8
+#: Texts of a bucket that are compared in one place, and texts that a task holds at a time.
+BLOCK_TEXTS = 500
+SHARD_TEXTS = 4000
 
 
 def bags(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -110,30 +113,88 @@ def write_signatures(docs: DataFrame, path: str) -> None:
     signed_docs.write.parquet(path)
 
 
-def verified(pairs: DataFrame, texts: DataFrame, least: float, folder: str) -> DataFrame:
-    """Those of the pairs ``a, b`` of ids whose bags are at least as alike as ``least``. ``texts``: ``id, text``."""
+def write_bags(texts: DataFrame, needed: DataFrame, path: str) -> None:
+    """The bags of those ``id, text`` rows whose ``id`` is in ``needed``."""
 
     def bagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array([bag.tobytes() for bag in bags(batch.column("text"))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("id"), found], ["id", "bag"])
 
+    held = texts.join(needed, "id", "left_semi").mapInArrow(bagged, "id long, bag binary")
+    held.dropDuplicates(["id"]).write.parquet(path)
+
+
+def verified(pairs: DataFrame, stored: DataFrame, least: float) -> DataFrame:
+    """Those of the pairs ``a, b`` of ids whose bags are at least as alike as ``least``."""
+
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = ([np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(c)] for c in ("one", "two"))
             close = pa.array([likeness(a, b) >= least for a, b in zip(*sides, strict=True)], pa.bool_())
             yield batch.select(["a", "b"]).filter(close)
 
-    spark = pairs.sparkSession
-    pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts.join(needed, "id", "left_semi").mapInArrow(bagged, "id long, bag binary").write.parquet(f"{folder}/bags")
-    stored = spark.read.parquet(f"{folder}/bags")
     one, two = (stored.select(F.col("id").alias(i), F.col("bag").alias(c)) for i, c in (("a", "one"), ("b", "two")))
-    links = pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(alike, "a long, b long")
-    links.write.parquet(f"{folder}/links")
-    return spark.read.parquet(f"{folder}/links")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(alike, "a long, b long")
+
+
+def overlaps(rows: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two bags have in common, as products of rows of marks for shingles that several have."""
+    flat, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    nth = np.concatenate([np.arange(len(r)) - np.searchsorted(r, r) for r in rows]).astype(np.uint64)
+    _, feature, n = np.unique(mix(flat + nth * np.uint64(BASE)), return_inverse=True, return_counts=True)
+    number = np.cumsum(n > 1) - 1
+    row, feature = row[n[feature] > 1], number[feature[n[feature] > 1]]
+    order = np.argsort(feature, kind="stable")
+    row, feature = row[order], feature[order]
+    total = np.zeros((len(rows), len(rows)), np.float32)
+    for low in range(0, int(feature.max(initial=-1)) + 1, 4096):
+        a, b = np.searchsorted(feature, [low, low + 4096])
+        marks = np.zeros((len(rows), 4096), np.float32)
+        marks[row[a:b], feature[a:b] - low] = 1
+        total += marks @ marks.T
+    return total
+
+
+def linked_blocks(members: DataFrame, stored: DataFrame, least: float) -> DataFrame:
+    """Links ``a, b`` within buckets that hold different classes. ``members``: ``bucket, n`` (its size), ``id``.
+
+    A large bucket is cut into blocks of ids, and every two of them are compared in one place, so that bags move
+    instead of pairs. Of the links there, as many are returned as hold the texts together.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    with_each = F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.struct(F.least(own, k), F.greatest(own, k)))
+    placed = members.select("id", F.explode(with_each).alias("blocks"), "bucket")
+    place = F.xxhash64("bucket", "blocks").alias("place")
+    placed = placed.select("id", place)
+    shard = F.pmod("place", F.lit(placed.count() // SHARD_TEXTS + 1)).alias("shard")
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("place")
+        ids, places = table["id"].to_numpy(), table["place"].to_numpy()
+        rows = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["bag"]]
+        bounds = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1], [True]]))
+        found = []
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            if b - a == 2:
+                found += [(ids[a], ids[a + 1])] * (likeness(rows[a], rows[a + 1]) >= least)
+            elif b - a > 2:
+                common, sizes = overlaps(rows[a:b]), np.array([len(r) for r in rows[a:b]])
+                links = common / np.maximum(sizes[:, None] + sizes - common, 1) >= least
+                np.fill_diagonal(links, False)
+                unseen = set(range(b - a))
+                while unseen:
+                    reached = [unseen.pop()]
+                    for one in reached:
+                        new = unseen.intersection(np.flatnonzero(links[one]).tolist())
+                        unseen -= new
+                        reached += new
+                        found += [(ids[a + one], ids[a + k]) for k in new]
+        one, two = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(one, pa.int64()), "b": pa.array(two, pa.int64())})
+
+    return placed.join(stored, "id").groupBy(shard).applyInArrow(compare, "a long, b long")
 
 
 def near_copy_classes(docs: DataFrame, least: float = LIKENESS) -> DataFrame:
@@ -143,8 +204,8 @@ def near_copy_classes(docs: DataFrame, least: float = LIKENESS) -> DataFrame:
     is its own). Equal texts are one class and are compared with others once. Texts without words match only equal
     ones. A row without a ``doc_id`` is kept, in no class.
 
-    Every bucket first compares its smallest document with the rest, which settles groups of copies in one step per
-    document; what a bucket then still holds from different classes is compared in full.
+    Every bucket first compares its most central text with the rest, which settles groups of copies in one step per
+    text; buckets that then still hold different classes are compared in full, block by block.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "near-copies")
     write_signatures(docs, f"{folder}/signatures")
@@ -153,21 +214,25 @@ def near_copy_classes(docs: DataFrame, least: float = LIKENESS) -> DataFrame:
     own = signed.join(texts, "digest").where("doc_id = id").dropDuplicates(["id"])
     own.select("id", F.explode("bands").alias("bucket")).write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets")
-    shared = buckets.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
-    stars = buckets.join(shared, "bucket").where("a < id").select("a", F.col("id").alias("b")).distinct()
-    by_id = docs.select(F.col("doc_id").alias("id"), "text")
-    links = verified(stars, by_id, least, f"{folder}/stars")
-    classes = components(links)
-
-    members = buckets.join(shared.select("bucket"), "bucket").join(classes, "id", "left")
-    members = members.select("bucket", "id", F.coalesce("component", "id").alias("class"))
-    mixed = members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    members = members.join(mixed.select("bucket"), "bucket")
-    others = members.select("bucket", F.col("id").alias("b"), F.col("class").alias("other"))
-    rest = members.withColumnRenamed("id", "a").join(others, "bucket").where("a < b and class <> other")
-    rest = rest.select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
-    more = verified(rest, by_id, least, f"{folder}/rest")
-    classes = components(links.union(more))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = buckets.join(shared, "bucket")
+    # The text that meets the most others is most often the one that they were made from.
+    met = members.groupBy("id").agg(F.sum("n").alias("met"))
+    members.join(met, "id").select("bucket", "id", "met").write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    write_bags(docs.select(F.col("doc_id").alias("id"), "text"), members.select("id").distinct(), f"{folder}/bags")
+    stored = spark.read.parquet(f"{folder}/bags")
+    centre = members.groupBy("bucket").agg(F.max_by("id", F.struct("met", -F.col("id"))).alias("centre"))
+    stars = members.join(centre, "bucket").where("id <> centre")
+    stars = stars.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+    verified(stars, stored, least).write.parquet(f"{folder}/stars")
+    links = spark.read.parquet(f"{folder}/stars")
+
+    members = members.join(components(links), "id", "left").withColumn("class", F.coalesce("component", "id"))
+    mixed = members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
+    mixed = members.select("bucket", "id").join(mixed.where("low < high and n > 2").select("bucket", "n"), "bucket")
+    linked_blocks(mixed, stored, least).write.parquet(f"{folder}/rest")
+    classes = components(links.union(spark.read.parquet(f"{folder}/rest")))
 
     classed = texts.join(classes, "id", "left").select("digest", F.coalesce("component", "id").alias("class_id"))
     found = signed.select("doc_id", "digest").join(classed, "digest", "left")
