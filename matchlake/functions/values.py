@@ -6,7 +6,7 @@ code generation; nothing here runs Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Optional sign and digits, optionally a dot and digits; group 1 is the integer part.
@@ -22,9 +22,28 @@ DATE_PREFIX_PATTERN = r"(?s)^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ].*|\s*)$"
 JSON_SPACE = " \t\r\n"
 
 
+# Stands behind a text while it is parsed, to show where its value ends.
+END_OF_TEXT = "end of text"
+
+
 def parse_json(text: Column) -> Column:
-    """Parse JSON text into a Variant; broken text gives SQL NULL."""
-    return F.try_parse_json(text)
+    """Parse text that is one JSON value into a Variant; any other text gives SQL NULL.
+
+    The parser stops after the first value it finds. The text is therefore
+    parsed as the first of two elements, and must leave the second in place.
+    """
+
+    def only_value(pair: Column) -> Column:
+        ends = F.try_variant_get(pair, "$[1]", "string") == END_OF_TEXT
+        return F.when(ends & member(pair, "$[2]").isNull(), member(pair, "$[0]"))
+
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_OF_TEXT}"]')))
+    return F.get(F.transform(F.array(pair), only_value), F.lit(0))
+
+
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let the session read objects that repeat a name, keeping its last value."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def member(value: Column, path: str) -> Column:
@@ -77,9 +96,10 @@ def text_at(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "string")
 
 
-def absent_or_null(value: Column) -> Column:
-    """True when a member is absent (SQL NULL) or holds JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+def number_text_at(value: Column, path: str) -> Column:
+    """As :func:`text_at`, but NULL for a number written with an exponent, which text would not show as written."""
+    with_exponent = F.coalesce(F.schema_of_variant(member(value, path)) == "DOUBLE", F.lit(False))
+    return F.when(~with_exponent, text_at(value, path))
 
 
 def is_json_object_text(text: Column, parsed: Column) -> Column:

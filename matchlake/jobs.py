@@ -31,27 +31,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    JSON parsing is the costly step of every job; a feed table written as a
-    few large files would otherwise be parsed by a few tasks. A scan that
-    already has enough splits is left alone, so large inputs pay no shuffle.
-    Filters and column pruning still reach the Parquet scan beneath it.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def staged_listing(spark: SparkSession, folder: str) -> DataFrame:
     # Every use removes copies first; that shuffle already spreads the lines.
     return read_table(spark, folder, "result_lines")
 
 
 def fetch_log(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "day_payloads"))
+    return read_table(spark, folder, "day_payloads")
 
 
 def results_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,13 +202,13 @@ def failed_fetches(spark: SparkSession, folder: str, start: int = DEFAULT_START,
 
 
 def explode_matches(spark: SparkSession, folder: str) -> DataFrame:
-    pages = payloads.choose_daily_pages(fetch_log(spark, folder), DEFAULT_START, DEFAULT_END).pages
+    pages = payloads.choose_daily_pages(fetch_log(spark, folder)).pages
     return payloads.explode_matches(pages).matches.select(*payloads.MATCH_COLUMNS)
 
 
 def rejected_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Chosen pages that cannot be read as leagues of matches, with the reason."""
-    pages = payloads.choose_daily_pages(fetch_log(spark, folder), DEFAULT_START, DEFAULT_END).pages
+    pages = payloads.choose_daily_pages(fetch_log(spark, folder)).pages
     return payloads.explode_matches(pages).rejected
 
 
@@ -270,7 +256,9 @@ def weekly_etl(spark: SparkSession, folder: str, week: int = DEFAULT_WEEK) -> Da
     first, last = periods.week_days(week)
     land(spark, fetch_log(spark, folder), lake, first, last)
     lines = raw_zone.read_raw_zone(spark, lake.raw, first, last).lines
-    return publish_lines(spark, lines, lake, table_name(RESULTS_TABLE), weeks=[first]).results
+    return publish_lines(
+        spark, lines, lake, table_name(RESULTS_TABLE), weeks=[first], replace_weeks=True
+    ).results
 
 
 def write_weekly_parquet(spark: SparkSession, folder: str) -> DataFrame:

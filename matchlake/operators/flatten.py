@@ -16,6 +16,7 @@ from matchlake.functions.values import (
     date_prefix,
     integer_text,
     lenient_int,
+    number_text_at,
     member,
     text_at,
 )
@@ -36,12 +37,12 @@ def fixture_date(record: Column | str = RECORD) -> Column:
 
 def attendance(record: Column | str = RECORD) -> Column:
     """Spectators: ``attnd`` without its thousands commas, as a lenient int."""
-    return lenient_int(F.replace(text_at(record, "$.attnd"), F.lit(","), F.lit(""))).alias("attendance")
+    return lenient_int(F.replace(number_text_at(record, "$.attnd"), F.lit(","), F.lit(""))).alias("attendance")
 
 
 def match_id(record: Column | str = RECORD) -> Column:
     """The feed's match id as a 32-bit integer; NULL when it is not numeric."""
-    return lenient_int(text_at(record, "$.id")).alias("espn_match_id")
+    return lenient_int(number_text_at(record, "$.id")).alias("espn_match_id")
 
 
 def league_name(record: Column | str = RECORD) -> Column:
@@ -53,7 +54,7 @@ def venue_columns(record: Column | str = RECORD) -> list[Column]:
     """Venue name, integer venue id, city and country; a missing level gives NULL below it."""
     return [
         text_at(record, "$.venue.fullName").alias("venue_name"),
-        lenient_int(text_at(record, "$.venue.id")).alias("venue_id"),
+        lenient_int(number_text_at(record, "$.venue.id")).alias("venue_id"),
         text_at(record, "$.venue.address.city").alias("city"),
         text_at(record, "$.venue.address.country").alias("country"),
     ]

@@ -77,13 +77,15 @@ def write_raw_days(
     root: str,
     days: list[int],
     max_records_per_file: int | None = None,
+    present: set[int] | None = None,
 ) -> None:
     """Write ``d, record`` rows as JSON Lines folders ``<root>/d=yyyyMMdd/``.
 
     Every day in ``days`` is replaced wholly, in one dynamic-overwrite write:
-    each requested day also receives one blank line, so a day without records
-    becomes a readable folder holding no record (JSON Lines readers skip
-    blank lines) and a partition never keeps old lines for want of new rows.
+    a requested day without records receives one blank line, so it becomes a
+    readable folder holding no record (JSON Lines readers skip blank lines)
+    and keeps no old lines. ``present``, when the caller knows it, is the set
+    of days with records; otherwise every day gets the blank line.
     Days not listed are left untouched; a record for an unlisted day fails
     the write.
     """
@@ -95,7 +97,7 @@ def write_raw_days(
         .otherwise(F.raise_error(F.concat(F.lit("record for a day outside the requested range: "), F.col("d"))))
         .alias("value"),
     )
-    blank = spark.createDataFrame([(d, "") for d in days], "d INT, value STRING")
+    blank = spark.createDataFrame([(d, "") for d in days if d not in (present or ())], "d INT, value STRING")
     _writer(values.unionByName(blank), "d", max_records_per_file).text(root)
 
 

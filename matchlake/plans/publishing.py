@@ -156,31 +156,41 @@ def publish_lines(
     weeks: list[int] | None = None,
     strict: bool = False,
     keep_staging: bool = False,
+    replace_weeks: bool = False,
 ) -> Published:
     """Gate, quarantine, flatten and publish raw lines; the core of every publish job.
 
     ``lines`` holds ``d, file_name, line_no, line`` for the requested days only.
-    With ``weeks`` the week label of each line is checked to be one of them.
+    With ``weeks`` the week label of each line is checked to be one of them;
+    with ``replace_weeks`` those of them without lines are emptied too.
     Returns the published rows of the run's weeks read back by table name,
     and the run's validation report and quarantine read back from the lake.
     """
     staging = lake.staging("publish")
     checked_lines(lines).write.parquet(staging)
     try:
-        return _publish_staged(spark, spark.read.parquet(staging), lake, table, weeks, strict)
+        return _publish_staged(spark, spark.read.parquet(staging), lake, table, weeks, strict, replace_weeks)
     finally:
         if not keep_staging:
             _delete(spark, staging)
 
 
 def _publish_staged(
-    spark: SparkSession, staged: DataFrame, lake: Lake, table: str, weeks: list[int] | None, strict: bool
+    spark: SparkSession,
+    staged: DataFrame,
+    lake: Lake,
+    table: str,
+    weeks: list[int] | None,
+    strict: bool,
+    replace_weeks: bool,
 ) -> Published:
     profile = profile_of_checked(staged)
     # The weeks of the run come from the checkpointed profile: one row per week.
     run_weeks = sorted(r[WEEK_COLUMN] for r in profile.counts.select(WEEK_COLUMN).collect())
     if weeks is not None and not set(run_weeks) <= set(weeks):
         raise ValueError(f"lines fall in weeks {run_weeks}, outside the requested {weeks}")
+    if replace_weeks:
+        run_weeks = sorted({*run_weeks, *(weeks or [])})
 
     report = profile.validation_report()
     if run_weeks:

@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.values import is_json_object_text, json_kind, member, parse_json
+from matchlake.functions.values import accept_repeated_names, is_json_object_text, member, parse_json
 from matchlake.operators.periods import check_range, day_key
 
 PAGE_COLUMNS = ("fetch_id", "edition", "d", "fetched_at", "payload")
@@ -30,8 +30,10 @@ class ChosenPages(NamedTuple):
     failed: DataFrame
 
 
-def choose_daily_pages(fetches: DataFrame, start=20240101, end=20240331) -> ChosenPages:
-    """The standing page of each ``(edition, d)`` in range, and edition-days that only failed.
+def choose_daily_pages(fetches: DataFrame, start=None, end=None) -> ChosenPages:
+    """The standing page of each ``(edition, d)``, and edition-days that only failed.
+
+    With ``start`` and ``end`` only request days in that range count; the range reaches the scan.
 
     The choice is made on the narrow key columns first: one aggregate per
     ``(edition, d)`` picks the latest successful ``(fetched_at, fetch_id)``.
@@ -41,8 +43,10 @@ def choose_daily_pages(fetches: DataFrame, start=20240101, end=20240331) -> Chos
     ``failed`` lists ``edition, d, latest_status, latest_fetched_at`` for the
     edition-days without a successful response.
     """
-    first, last = check_range(start, end)
-    ranged = fetches.where(F.col("d").between(day_key(first), day_key(last)))
+    ranged = fetches
+    if start is not None:
+        first, last = check_range(start, end)
+        ranged = fetches.where(F.col("d").between(day_key(first), day_key(last)))
     order = F.struct("fetched_at", "fetch_id")
     ok = F.col("http_status") == 200
     per_key = ranged.groupBy("edition", "d").agg(
@@ -135,7 +139,10 @@ def page_items(pages: DataFrame) -> DataFrame:
     the reason and the index-aware unnesting both read that cast, and one
     ``explode`` emits matches and rejected pages from the same pass.
     """
+    accept_repeated_names(pages.sparkSession)
     payload = F.col("payload")
+    # Pages differ widely in size and few files may hold them all; parsing is what costs.
+    pages = pages.repartition("fetch_id")
     parsed = pages.select(
         "fetch_id", "edition", "d", "payload", F.explode(F.array(parse_json(payload))).alias("_page")
     )

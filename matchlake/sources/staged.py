@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from matchlake.contract import RAW_FILE_PATTERN
 from matchlake.functions.values import (
+    accept_repeated_names,
     date_to_day_key,
     day_key_to_date,
     is_blank,
@@ -85,6 +86,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     then not be pushed beneath the parse and re-evaluate it, so every line is
     parsed exactly once however the result is filtered later.
     """
+    accept_repeated_names(lines.sparkSession)
     parsed = lines.select("*", F.explode(F.array(parse_json(F.col("line")))).alias("_parsed"))
     is_record = is_json_object_text(F.col("line"), F.col("_parsed"))
     return parsed.select(
