@@ -22,6 +22,8 @@ from matchlake.llm.text_arrays import byte_blocks, mix, word_hashes
 WORD_SLOTS = 1 << 17
 PAIR_SLOTS = 1 << 20
 PAIR_SHARE = 0.7
+#: Added to the count of every word slot, so that no word is impossible.
+UNSEEN = 0.01
 
 
 def slots(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -75,7 +77,7 @@ def losses(table: np.ndarray, tokens: tuple, own: list[np.ndarray], counted: np.
     """What each token costs in nats under the model with these counts, less the text's own where it was counted."""
     tables = np.split(table, [WORD_SLOTS, 2 * WORD_SLOTS])
     word, before, pair = (np.maximum(t[s] - o * counted, 0) for t, s, o in zip(tables, tokens, own, strict=True))
-    alone = (word + 1) / (tables[0].sum(dtype=np.float64) + WORD_SLOTS)
+    alone = (word + UNSEEN) / (tables[0].sum(dtype=np.float64) + UNSEEN * WORD_SLOTS)
     return -np.log(PAIR_SHARE * np.minimum(pair, before) / np.maximum(before, 1) + (1 - PAIR_SHARE) * alone)
 
 
