@@ -226,13 +226,13 @@ def near_copy_classes(docs: DataFrame, least: float = LIKENESS) -> DataFrame:
     stars = members.join(centre, "bucket").where("id <> centre")
     stars = stars.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
     verified(stars, stored, least).write.parquet(f"{folder}/stars")
-    links = spark.read.parquet(f"{folder}/stars")
 
-    members = members.join(components(links), "id", "left").withColumn("class", F.coalesce("component", "id"))
+    stars = components(spark.read.parquet(f"{folder}/stars"))
+    members = members.join(stars, "id", "left").withColumn("class", F.coalesce("component", "id"))
     mixed = members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
     mixed = members.select("bucket", "id").join(mixed.where("low < high and n > 2").select("bucket", "n"), "bucket")
     linked_blocks(mixed, stored, least).write.parquet(f"{folder}/rest")
-    classes = components(links.union(spark.read.parquet(f"{folder}/rest")))
+    classes = components(stars.toDF("a", "b").union(spark.read.parquet(f"{folder}/rest")))
 
     classed = texts.join(classes, "id", "left").select("digest", F.coalesce("component", "id").alias("class_id"))
     found = signed.select("doc_id", "digest").join(classed, "digest", "left")
