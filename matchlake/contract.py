@@ -46,7 +46,6 @@ CANCELLED_STATUSES = ("Canceled", "Postponed")
 CORRUPT_RECORD = "_corrupt_record"
 
 # The six JSON kinds a value can have.
-JSON_KINDS = ("string", "number", "boolean", "null", "array", "object")
 
 # Gates of the weekly validation, in the order they are evaluated.
 GATES = ("columns", "types", "nulls")

@@ -3,12 +3,13 @@
 Each function takes a ``SparkSession`` and a folder holding the feed's
 Parquet tables (``result_lines``, ``day_payloads``, ``results_history``) and
 returns a DataFrame. Jobs that write keep their lake in a fresh folder under
-the session's ``spark.checkpoint.dir`` and return what they wrote, read back.
+the session's ``spark.checkpoint.dir`` and return what they wrote, read back;
+the publishing jobs also take a lasting lake folder and table name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.contract import REPORT_COLUMNS, TABLE_COLUMNS, WEEK_COLUMN
@@ -32,7 +33,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def staged_listing(spark: SparkSession, folder: str) -> DataFrame:
-    # Every use removes copies first; that shuffle already spreads the lines.
     return read_table(spark, folder, "result_lines")
 
 
@@ -45,12 +45,17 @@ def results_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw-zone lines that are JSON objects, parsed: ``d, file_name, line_no, line, record``."""
+    """Raw-zone lines that are JSON objects, parsed, as often as they are listed."""
     return staged.raw_records(staged_listing(spark, folder)).where("is_record")
 
 
+def _columns(spark: SparkSession, folder: str, *columns: Column) -> DataFrame:
+    """``d, line_no`` and ``columns`` of every raw record."""
+    return staged.once(_records(spark, folder), "d", "line_no", *columns)
+
+
 def _flat(spark: SparkSession, folder: str) -> DataFrame:
-    return flatten.match_results(_records(spark, folder))
+    return _columns(spark, folder, *flatten.result_columns())
 
 
 # ---------------------------------------------------------------------------
@@ -58,50 +63,48 @@ def _flat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_fixture_date(spark: SparkSession, folder: str) -> DataFrame:
-    return _records(spark, folder).select("d", "line_no", flatten.fixture_date())
+    return _columns(spark, folder, flatten.fixture_date())
 
 
 def parse_attendance(spark: SparkSession, folder: str) -> DataFrame:
-    return _records(spark, folder).select("d", "line_no", flatten.attendance())
+    return _columns(spark, folder, flatten.attendance())
 
 
 def parse_match_id(spark: SparkSession, folder: str) -> DataFrame:
-    return _records(spark, folder).select("d", "line_no", flatten.match_id())
+    return _columns(spark, folder, flatten.match_id())
 
 
 def league_name(spark: SparkSession, folder: str) -> DataFrame:
-    return _records(spark, folder).select("d", "line_no", flatten.league_name())
+    return _columns(spark, folder, flatten.league_name())
 
 
 def flatten_venue(spark: SparkSession, folder: str) -> DataFrame:
-    return _records(spark, folder).select("d", "line_no", *flatten.venue_columns())
+    return _columns(spark, folder, *flatten.venue_columns())
 
 
 def match_status(spark: SparkSession, folder: str) -> DataFrame:
-    return _records(spark, folder).select("d", "line_no", flatten.match_status())
+    return _columns(spark, folder, flatten.match_status())
 
 
 def split_home_away(spark: SparkSession, folder: str) -> DataFrame:
-    return _records(spark, folder).select(
-        "d",
-        "line_no",
+    return _columns(
+        spark,
+        folder,
         flatten.side_member(F.col("record"), "home", "displayName").alias("home_team"),
         flatten.side_member(F.col("record"), "away", "displayName").alias("away_team"),
     )
 
 
 def flatten_teams(spark: SparkSession, folder: str) -> DataFrame:
-    return _records(spark, folder).select(
-        "d", "line_no", *flatten.side_columns("home"), *flatten.side_columns("away")
-    )
+    return _columns(spark, folder, *flatten.side_columns("home"), *flatten.side_columns("away"))
 
 
 def flag_cancelled(spark: SparkSession, folder: str) -> DataFrame:
-    return _records(spark, folder).select("d", "line_no", flatten.flag_cancelled())
+    return _columns(spark, folder, flatten.flag_cancelled())
 
 
 def final_score(spark: SparkSession, folder: str) -> DataFrame:
-    return _records(spark, folder).select("d", "line_no", flatten.final_score())
+    return _columns(spark, folder, flatten.final_score())
 
 
 def match_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +112,7 @@ def match_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_week(spark: SparkSession, folder: str) -> DataFrame:
-    return periods.assign_week(staged.raw_records(staged_listing(spark, folder)))
+    return periods.assign_week(staged.once(staged.raw_records(staged_listing(spark, folder)), "d", "is_record"))
 
 
 # ---------------------------------------------------------------------------
@@ -118,22 +121,23 @@ def assign_week(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_raw_range(spark: SparkSession, folder: str, start: int = DEFAULT_START, end: int = DEFAULT_END,
                    strict: bool = False) -> DataFrame:
-    scan = raw_zone.scan_range(staged.raw_lines(staged_listing(spark, folder)), start, end, strict=strict)
+    scan = raw_zone.scan_range(staged.raw_lines(staged_listing(spark, folder), start, end), start, end, strict=strict)
     return scan.lines.select("d", "line_no", "line")
 
 
 def read_raw_range_missing_days(spark: SparkSession, folder: str, start: int = DEFAULT_START,
                                 end: int = DEFAULT_END) -> DataFrame:
     """The requested days of a raw scan that hold no raw line."""
-    return raw_zone.scan_range(staged.raw_lines(staged_listing(spark, folder)), start, end).missing_days
+    lines = staged.raw_line_candidates(staged_listing(spark, folder), start, end)
+    return raw_zone.scan_range(lines, start, end).missing_days
 
 
 def field_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.field_profile(staged.raw_records(staged_listing(spark, folder)))
+    return quality.field_profile(quality.line_fields(staged.raw_records(staged_listing(spark, folder))))
 
 
 def _weekly(spark: SparkSession, folder: str) -> quality.WeeklyProfile:
-    return quality.WeeklyProfile.of(quality.with_week(staged.raw_records(staged_listing(spark, folder))))
+    return quality.WeeklyProfile.of(quality.line_fields(staged.raw_records(staged_listing(spark, folder))))
 
 
 def check_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,13 +156,16 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     return _weekly(spark, folder).check_not_null()
 
 
-def validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    return _weekly(spark, folder).validation_report()
+def validation_report(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """The outcome of the gates per week; with ``strict`` a week that fails one raises ``GateFailure``."""
+    report = _weekly(spark, folder).validation_report()
+    if strict:
+        quality.enforce(report)
+    return report
 
 
 def infer_raw_schema(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = quality.with_week(staged.raw_records(staged_listing(spark, folder)))
-    return quality.WeeklyProfile.of(parsed).inferred_types(parsed)
+    return quality.inferred_types(staged.raw_records(staged_listing(spark, folder)))
 
 
 def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +195,8 @@ def date_spine(spark: SparkSession, folder: str, start: int = DEFAULT_START, end
     both ends included, set against the fetch log, so a day nobody asked for
     shows up with zero requests instead of going unnoticed.
     """
-    return payloads.request_calendar(periods.date_spine(spark, start, end), fetch_log(spark, folder))
+    fetches = raw_zone.in_range(fetch_log(spark, folder), start, end)
+    return payloads.request_calendar(periods.date_spine(spark, start, end), fetches)
 
 
 def fetch_daily_payloads(spark: SparkSession, folder: str, start: int = DEFAULT_START,
@@ -239,26 +247,38 @@ def ingest_staged_files(spark: SparkSession, folder: str) -> DataFrame:
 # Publishing the weekly results table
 
 
-def publish_weekly_results(spark: SparkSession, folder: str, week: int = DEFAULT_WEEK) -> DataFrame:
-    lake = Lake(run_folder(spark, "publish"))
-    lines = staged.raw_lines(staged_listing(spark, folder))
-    return publish_week(spark, lines, lake, table_name(RESULTS_TABLE), week).results
+def publish_weekly_results(spark: SparkSession, folder: str, week: int = DEFAULT_WEEK, lake: str | None = None,
+                           table: str | None = None, strict: bool = False) -> DataFrame:
+    """Publish the staged lines of one week and return its rows of the results table.
+
+    ``lake`` is the folder and ``table`` the catalog name that successive runs
+    fill; without them the run keeps its rows to itself. With ``strict`` a week
+    that fails a gate is not published and raises ``GateFailure``.
+    """
+    lines = staged.raw_line_candidates(staged_listing(spark, folder), *periods.week_days(week))
+    target = Lake(lake or run_folder(spark, "publish"))
+    return publish_week(spark, lines, target, table or table_name(RESULTS_TABLE), week, strict, repeated=True).results
 
 
-def backfill_results(spark: SparkSession, folder: str) -> DataFrame:
-    lake = Lake(run_folder(spark, "backfill"))
-    lines = staged.raw_lines(staged_listing(spark, folder))
-    return backfill(spark, lines, lake, table_name(RESULTS_TABLE)).results
+def backfill_results(spark: SparkSession, folder: str, first_week: int = 20240101, last_week: int = 20240325,
+                     lake: str | None = None, table: str | None = None, strict: bool = False) -> DataFrame:
+    """As :func:`publish_weekly_results`, for every week from ``first_week`` to ``last_week`` in one run."""
+    weeks = periods.mondays(first_week, last_week)
+    days = periods.week_days(weeks[0])[0], periods.week_days(weeks[-1])[1]
+    lines = staged.raw_line_candidates(staged_listing(spark, folder), *days)
+    target, name = Lake(lake or run_folder(spark, "backfill")), table or table_name(RESULTS_TABLE)
+    return backfill(spark, lines, target, name, first_week, last_week, strict, repeated=True).results
 
 
-def weekly_etl(spark: SparkSession, folder: str, week: int = DEFAULT_WEEK) -> DataFrame:
-    lake = Lake(run_folder(spark, "weekly"))
+def weekly_etl(spark: SparkSession, folder: str, week: int = DEFAULT_WEEK, lake: str | None = None,
+               table: str | None = None, strict: bool = False) -> DataFrame:
+    """Land one week's pages, then publish it; ``lake``, ``table`` and ``strict`` as above."""
+    target = Lake(lake or run_folder(spark, "weekly"))
     first, last = periods.week_days(week)
-    land(spark, fetch_log(spark, folder), lake, first, last)
-    lines = raw_zone.read_raw_zone(spark, lake.raw, first, last).lines
-    return publish_lines(
-        spark, lines, lake, table_name(RESULTS_TABLE), weeks=[first], replace_weeks=True
-    ).results
+    land(spark, fetch_log(spark, folder), target, first, last)
+    lines = raw_zone.read_raw_zone(spark, target.raw, first, last).lines
+    name = table or table_name(RESULTS_TABLE)
+    return publish_lines(spark, lines, target, name, weeks=[first], strict=strict, replace_weeks=True).results
 
 
 def write_weekly_parquet(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,8 +292,7 @@ def replace_weeks_in_history(spark: SparkSession, folder: str) -> DataFrame:
     lake_io.write_weekly_parquet(results_history(spark, folder), lake.results)
     name = table_name(RESULTS_TABLE)
     lake_io.register_results_table(spark, name, lake.results)
-    lines = staged.raw_lines(staged_listing(spark, folder))
-    publish_lines(spark, lines, lake, name)
+    publish_lines(spark, staged.raw_line_candidates(staged_listing(spark, folder)), lake, name, repeated=True)
     return spark.table(name).select(*TABLE_COLUMNS)
 
 
@@ -311,7 +330,7 @@ def league_report_from_raw(spark: SparkSession, folder: str, min_week: int = DEF
     """The league report answered from staged raw lines, without a published table."""
     parsed = staged.raw_records(staged_listing(spark, folder))
     valid = parsed.where(F.size(quality.contract_errors(F.col("record"), F.col("is_record"))) == 0)
-    rows = quality.with_week(flatten.match_results(valid, keep=("d",)))
+    rows = quality.with_week(staged.once(valid, "d", *flatten.result_columns()))
     return rows.where((F.col(WEEK_COLUMN) >= min_week) & (F.col("league_name") == F.lit(league))).select(
         *REPORT_COLUMNS
     )

@@ -34,7 +34,7 @@ from matchlake.contract import (
     WEEK_COLUMN,
 )
 from matchlake.plans.workspace import checkpoint_root
-from matchlake.sources.staged import RAW_LINES_SQL, RAW_RECORDS_SQL
+from matchlake.sources.staged import RAW_LINES_SQL, RAW_RECORDS_SQL, once
 from matchlake.functions.values import (
     day_key_to_date,
     has_kind,
@@ -99,13 +99,13 @@ def with_errors(parsed: DataFrame) -> DataFrame:
 
 
 def validate_records(parsed: DataFrame, keys: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """``keys, valid, errors`` for every parsed line (see ``parse_lines``)."""
-    return with_errors(parsed).select(*keys, (F.size("errors") == 0).alias("valid"), "errors")
+    """``keys, valid, errors`` for every parsed line (see ``parse_lines``), copies of a line once."""
+    return once(with_errors(parsed), *keys, (F.size("errors") == 0).alias("valid"), "errors")
 
 
 def quarantine_records(parsed: DataFrame, keys: tuple[str, ...] = ("d", "line_no")) -> DataFrame:
-    """Lines that break the record contract: ``keys, line, errors``."""
-    return with_errors(parsed).where(F.size("errors") > 0).select(*keys, "line", "errors")
+    """Lines that break the record contract: ``keys, line, errors``, copies of a line once."""
+    return once(with_errors(parsed).where(F.size("errors") > 0), *keys, "line", "errors")
 
 
 def contract_fields_json(record: Column | str = RECORD) -> Column:
@@ -115,52 +115,41 @@ def contract_fields_json(record: Column | str = RECORD) -> Column:
 
 
 def project_contract_fields(parsed: DataFrame, keys: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Valid records reduced to the ten contract fields: ``keys, record``."""
+    """Valid records reduced to the ten contract fields: ``keys, record``, copies of a line once."""
     errors = contract_errors(F.col("record"), F.col("is_record"))
-    return parsed.where(F.size(errors) == 0).select(*keys, contract_fields_json().alias("record"))
+    return once(parsed.where(F.size(errors) == 0), *keys, contract_fields_json().alias("record"))
 
 
 # ---------------------------------------------------------------------------
 # Field profile and weekly gates
 
 
-def field_profile(parsed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Count ``(field, kind)`` over parsed lines, optionally per ``by`` columns.
+def line_fields(parsed: DataFrame) -> DataFrame:
+    """``weekstarting, is_record, fields`` of parsed raw lines, copies of a line once."""
+    fields = field_kinds(F.col("record"), F.col("is_record")).alias("fields")
+    return once(with_week(parsed), WEEK_COLUMN, "is_record", fields)
+
+
+def field_profile(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Count ``(field, kind)`` over the lines of :func:`line_fields`, optionally per ``by`` columns.
 
     A line that is not a JSON object counts once as ``(_corrupt_record, string)``.
     """
-    pairs = parsed.select(*by, F.explode(field_kinds(F.col("record"), F.col("is_record"))).alias("fk"))
+    pairs = lines.select(*by, F.explode("fields").alias("fk"))
     return pairs.groupBy(*by, F.col("fk.field").alias("field"), F.col("fk.kind").alias("kind")).agg(
         F.count(F.lit(1)).alias("n_rows")
     )
 
 
-def week_counts(parsed_weekly: DataFrame) -> DataFrame:
-    """``weekstarting, n_lines, n_records`` for every week with a raw line."""
-    return parsed_weekly.groupBy(WEEK_COLUMN).agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("is_record")).alias("n_records")
-    )
-
-
 class WeeklyProfile:
-    """The weekly field profile and line counts of a set of parsed raw lines.
-
-    Both are small aggregates; call :meth:`persist` (or write them) when
-    several gate reports are drawn from the same input.
-    """
+    """The weekly field profile and line counts of a set of parsed raw lines; both are small."""
 
     def __init__(self, profile: DataFrame, counts: DataFrame):
         self.profile = profile
         self.counts = counts
 
     @classmethod
-    def of(cls, parsed_weekly: DataFrame, materialize: bool = True) -> "WeeklyProfile":
-        """Profile and counts of parsed lines with ``weekstarting``, in one pass."""
-        fields = field_kinds(F.col("record"), F.col("is_record"))
-        return cls.of_fields(parsed_weekly.select(WEEK_COLUMN, "is_record", fields.alias("fields")), materialize)
-
-    @classmethod
-    def of_fields(cls, lines: DataFrame, materialize: bool = True) -> "WeeklyProfile":
+    def of(cls, lines: DataFrame, materialize: bool = True) -> "WeeklyProfile":
         """Profile and counts from lines holding ``weekstarting, is_record, fields``.
 
         One aggregate produces both: every line adds one entry with a NULL
@@ -188,9 +177,6 @@ class WeeklyProfile:
         )
         return cls(both.where(F.col("field").isNotNull()), counts)
 
-    def persist(self) -> "WeeklyProfile":
-        return WeeklyProfile(self.profile.persist(), self.counts.persist())
-
     def check_columns(self) -> DataFrame:
         """``weekstarting, column_name, status``: contract columns missing, extra columns."""
         present = self.profile.groupBy(WEEK_COLUMN).agg(
@@ -269,45 +255,46 @@ class WeeklyProfile:
             F.col("n_records").cast("bigint").alias("n_records"),
         )
 
-    def inferred_types(self, parsed_weekly: DataFrame) -> DataFrame:
-        """Per week and top-level field, the merged type Spark infers for its values.
 
-        ``inferred_type`` merges the values' Variant schemas (``VARIANT`` when
-        kinds conflict); ``table_kind`` is the leading word the type gate
-        compares (string, array, struct, number, boolean, null) and
-        ``passes_type_gate`` whether it matches the contract.
-        """
-        entries = parsed_weekly.where("is_record").select(
-            WEEK_COLUMN, F.explode(F.map_entries(F.try_variant_get("record", "$", "map<string,variant>"))).alias("e")
-        )
-        merged = entries.groupBy(WEEK_COLUMN, F.col("e.key").alias("column_name")).agg(
-            F.schema_of_variant_agg(F.col("e.value")).alias("inferred_type")
-        )
-        t = F.col("inferred_type")
-        table_kind = (
-            F.when(t.startswith("OBJECT"), "struct")
-            .when(t.startswith("ARRAY"), "array")
-            .when(t.isin("STRING", "VARIANT"), "string")
-            .when(t == "BOOLEAN", "boolean")
-            .when(t == "VOID", "null")
-            .otherwise("number")
-        )
-        declared_table = F.create_map(
-            *[
-                x
-                for name in CONTRACT_FIELDS
-                for x in (F.lit(name), F.lit({"object": "struct"}.get(DECLARED_KINDS[name], DECLARED_KINDS[name])))
-            ]
-        )
-        return merged.select(
-            WEEK_COLUMN,
-            "column_name",
-            "inferred_type",
-            table_kind.alias("table_kind"),
-            F.coalesce(table_kind == F.element_at(declared_table, F.col("column_name")), F.lit(True)).alias(
-                "passes_type_gate"
-            ),
-        )
+def inferred_types(parsed: DataFrame) -> DataFrame:
+    """Per week and top-level field, the merged type Spark infers for its values.
+
+    ``inferred_type`` merges the values' Variant schemas (``VARIANT`` when
+    kinds conflict); ``table_kind`` is the leading word the type gate
+    compares (string, array, struct, number, boolean) and ``passes_type_gate``
+    whether it matches the contract. A field that is null throughout becomes a
+    column of text. Copies of a line change no merged type.
+    """
+    entries = with_week(parsed).where("is_record").select(
+        WEEK_COLUMN, F.explode(F.map_entries(F.try_variant_get("record", "$", "map<string,variant>"))).alias("e")
+    )
+    merged = entries.groupBy(WEEK_COLUMN, F.col("e.key").alias("column_name")).agg(
+        F.schema_of_variant_agg(F.col("e.value")).alias("inferred_type")
+    )
+    t = F.col("inferred_type")
+    table_kind = (
+        F.when(t.startswith("OBJECT"), "struct")
+        .when(t.startswith("ARRAY"), "array")
+        .when(t.isin("STRING", "VARIANT", "VOID"), "string")
+        .when(t == "BOOLEAN", "boolean")
+        .otherwise("number")
+    )
+    declared_table = F.create_map(
+        *[
+            x
+            for name in CONTRACT_FIELDS
+            for x in (F.lit(name), F.lit({"object": "struct"}.get(DECLARED_KINDS[name], DECLARED_KINDS[name])))
+        ]
+    )
+    return merged.select(
+        WEEK_COLUMN,
+        "column_name",
+        "inferred_type",
+        table_kind.alias("table_kind"),
+        F.coalesce(table_kind == F.element_at(declared_table, F.col("column_name")), F.lit(True)).alias(
+            "passes_type_gate"
+        ),
+    )
 
 
 def enforce(report: DataFrame) -> None:

@@ -40,7 +40,7 @@ from matchlake.operators.quality import (
 )
 from matchlake.plans.lake import path_exists, register_results_table, replace_partitions, write_weekly_parquet
 from matchlake.sources.raw_zone import scan_range
-from matchlake.sources.staged import parse_lines
+from matchlake.sources.staged import once, parse_lines
 
 
 @dataclass(frozen=True)
@@ -64,10 +64,6 @@ class Lake:
     def validation_reports(self) -> str:
         return self.path("reports", "validation")
 
-    @property
-    def missing_days(self) -> str:
-        return self.path("reports", "missing_days")
-
     @property
     def failed_fetches(self) -> str:
         return self.path("reports", "failed_fetches")
@@ -92,17 +88,18 @@ class Lake:
         return self.path("_staging", f"{job}-{uuid.uuid4().hex}")
 
 
-def checked_lines(lines: DataFrame) -> DataFrame:
+def checked_lines(lines: DataFrame, repeated: bool = False) -> DataFrame:
     """One pass over raw lines: week, contract errors, field kinds and flattened columns.
 
     ``lines`` has ``d, file_name, line_no, line``. The result keeps the line
     text only for lines that fail the contract (the quarantine needs it).
+    With ``repeated``, a line that is listed several times counts once.
     """
     parsed = with_week(parse_lines(lines))
     record, is_record = F.col("record"), F.col("is_record")
     # The errors are computed in their own step, so the two uses below read a column.
     checked = parsed.select("*", contract_errors(record, is_record).alias("errors"))
-    return checked.select(
+    columns = (
         "d",
         WEEK_COLUMN,
         "file_name",
@@ -113,10 +110,7 @@ def checked_lines(lines: DataFrame) -> DataFrame:
         field_kinds(record, is_record).alias("fields"),
         *result_columns(record),
     )
-
-
-def profile_of_checked(checked: DataFrame) -> WeeklyProfile:
-    return WeeklyProfile.of_fields(checked.select(WEEK_COLUMN, "is_record", "fields"))
+    return once(checked, *columns) if repeated else checked.select(*columns)
 
 
 def _write_partitioned(df: DataFrame, path: str, column: str) -> None:
@@ -157,17 +151,21 @@ def publish_lines(
     strict: bool = False,
     keep_staging: bool = False,
     replace_weeks: bool = False,
+    repeated: bool = False,
 ) -> Published:
     """Gate, quarantine, flatten and publish raw lines; the core of every publish job.
 
     ``lines`` holds ``d, file_name, line_no, line`` for the requested days only.
     With ``weeks`` the week label of each line is checked to be one of them;
-    with ``replace_weeks`` those of them without lines are emptied too.
+    with ``replace_weeks`` those of them without lines are emptied too. With
+    ``repeated``, a line that is listed several times counts once. With
+    ``strict``, nothing but the report is written for a week that fails a
+    gate; once the other weeks are published, :class:`GateFailure` names it.
     Returns the published rows of the run's weeks read back by table name,
     and the run's validation report and quarantine read back from the lake.
     """
     staging = lake.staging("publish")
-    checked_lines(lines).write.parquet(staging)
+    checked_lines(lines, repeated).write.parquet(staging)
     try:
         return _publish_staged(spark, spark.read.parquet(staging), lake, table, weeks, strict, replace_weeks)
     finally:
@@ -184,7 +182,7 @@ def _publish_staged(
     strict: bool,
     replace_weeks: bool,
 ) -> Published:
-    profile = profile_of_checked(staged)
+    profile = WeeklyProfile.of(staged)
     # The weeks of the run come from the checkpointed profile: one row per week.
     run_weeks = sorted(r[WEEK_COLUMN] for r in profile.counts.select(WEEK_COLUMN).collect())
     if weeks is not None and not set(run_weeks) <= set(weeks):
@@ -197,7 +195,9 @@ def _publish_staged(
         _write_partitioned(report, lake.validation_reports, WEEK_COLUMN)
     written_report = _read_weeks(spark, lake.validation_reports, run_weeks, REPORT_DDL)
     if strict and written_report is not None:
-        enforce(written_report)
+        refused = [r[WEEK_COLUMN] for r in written_report.where("not passed").select(WEEK_COLUMN).collect()]
+        staged = staged.where(~F.col(WEEK_COLUMN).isin(refused))
+        run_weeks = [week for week in run_weeks if week not in refused]
 
     bad, good = F.size("errors") > 0, F.size("errors") == 0
     quarantine = staged.where(bad).select(WEEK_COLUMN, "d", "file_name", "line_no", "line", "errors")
@@ -218,6 +218,8 @@ def _publish_staged(
         results = register_results_table(spark, table, lake.results).where(F.col(WEEK_COLUMN).isin(run_weeks))
     else:
         results = spark.createDataFrame([], RESULTS_TABLE_DDL)
+    if strict and written_report is not None:
+        enforce(written_report)
     return Published(
         results,
         _or_empty(spark, written_report, REPORT_DDL),
@@ -238,18 +240,25 @@ def _read_weeks(spark: SparkSession, path: str, weeks: list[int], ddl: str) -> D
 
 
 def publish_weekly_results(
-    spark: SparkSession, lines: DataFrame, lake: Lake, table: str, week: int = 20240108, strict: bool = False
+    spark: SparkSession,
+    lines: DataFrame,
+    lake: Lake,
+    table: str,
+    week: int = 20240108,
+    strict: bool = False,
+    repeated: bool = False,
 ) -> Published:
     """Publish one week: request days ``week`` to ``week + 6`` of ``lines``.
 
     ``lines``: raw lines ``d, file_name, line_no, line`` (any days; only the
     week's are used). Missing days of the week are reported; a week without
-    raw lines writes nothing.
+    raw lines writes nothing. ``strict`` and ``repeated`` are those of
+    :func:`publish_lines`.
     """
     first, last = week_days(week)
     scan = scan_range(lines, first, last)
     missing = scan.missing_days
-    out = publish_lines(spark, scan.lines, lake, table, weeks=[day_key(week)], strict=strict)
+    out = publish_lines(spark, scan.lines, lake, table, weeks=[day_key(week)], strict=strict, repeated=repeated)
     return out._replace(missing_days=missing)
 
 
@@ -261,18 +270,20 @@ def backfill_results(
     first_week: int = 20240101,
     last_week: int = 20240325,
     strict: bool = False,
+    repeated: bool = False,
 ) -> Published:
     """Publish every week from ``first_week`` to ``last_week`` in one run.
 
     Each line goes to the week of its request day; each week replaces its own
     partition, so running it again on the same input changes nothing. The
-    catalog is refreshed once, after all weeks are written.
+    catalog is refreshed once, after all weeks are written. ``strict`` and
+    ``repeated`` are those of :func:`publish_lines`.
     """
     labels = mondays(first_week, last_week)
     check_range(labels[0], labels[-1])
     first, last = week_days(labels[0])[0], week_days(labels[-1])[1]
     scan = scan_range(lines, first, last)
-    out = publish_lines(spark, scan.lines, lake, table, weeks=labels, strict=strict)
+    out = publish_lines(spark, scan.lines, lake, table, weeks=labels, strict=strict, repeated=repeated)
     return out._replace(missing_days=scan.missing_days)
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from matchlake.contract import RAW_FILE_PATTERN
 from matchlake.functions.values import is_blank
-from matchlake.operators.periods import check_range, date_spine
+from matchlake.operators.periods import check_range, date_spine, day_key
+from matchlake.sources.staged import files_of_days
 
 
 class MissingDays(RuntimeError):
@@ -113,8 +114,9 @@ def day_coverage(listing: DataFrame, start=20240101, end=20240331) -> DataFrame:
     name = F.col("file_name")
     prefix = F.regexp_extract(name, r"^d=([0-9]{8})", 1)
     exact = name.rlike(RAW_FILE_PATTERN)
+    first, last = check_range(start, end)
     per_line = (
-        listing.where(name.startswith("d="))
+        files_of_days(listing, day_key(first), day_key(last))
         .select(
             prefix.try_cast("int").alias("d"),
             name,

@@ -2,11 +2,9 @@
 
 A staged listing holds one row per line of a staged file:
 ``file_name STRING, line_no INT, line STRING``. A file listed twice gives rows
-that are equal in ``(file_name, line_no)``; these are exact copies, so removing
-them is a plain ``distinct`` over the three columns. That runs as a hash
-aggregate with no aggregation buffer and a map-side partial step, which is far
-cheaper than picking one line per key with ``first``/``any_value`` (those
-force a sort-based aggregate for string values).
+that are equal in ``(file_name, line_no)``; these are exact copies. Jobs first
+extract what they need from each line and then remove the copies
+(:func:`once`), so the shuffle carries those columns and not the text.
 
 Only files named exactly ``d=yyyyMMdd-results.json`` for a real calendar day
 belong to the raw zone; re-uploaded copies (``... (1).json``), partial uploads
@@ -54,13 +52,25 @@ def _request_day(file_name: Column) -> Column:
     return day_key_to_date(F.regexp_extract(file_name, RAW_FILE_PATTERN, 1))
 
 
-def raw_line_candidates(listing: DataFrame) -> DataFrame:
+def files_of_days(listing: DataFrame, first: int, last: int) -> DataFrame:
+    """The part of a listing whose file names start with a day from ``first`` to ``last`` (yyyyMMdd).
+
+    A range of names reaches the Parquet scan, which skips the row groups outside it.
+    """
+    name = F.col("file_name")
+    return listing.where((name >= f"d={first}") & (name < f"d={last + 1}"))
+
+
+def raw_line_candidates(listing: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
     """Non-blank raw-zone lines with their request day ``d``, copies not yet removed.
 
-    The prefix and suffix tests on the file name reach the Parquet scan as
-    pushed filters, so other files are skipped at the source.
+    With ``first`` and ``last`` (yyyyMMdd) only lines of those days. The tests
+    on the file name reach the Parquet scan as pushed filters, so other files
+    are skipped at the source.
     """
     name = F.col("file_name")
+    if first is not None:
+        listing = files_of_days(listing, first, last)
     return (
         listing.select(*STAGED_COLUMNS)
         .where(name.startswith("d=") & name.endswith("-results.json"))
@@ -69,14 +79,24 @@ def raw_line_candidates(listing: DataFrame) -> DataFrame:
     )
 
 
-def raw_lines(listing: DataFrame) -> DataFrame:
+def raw_lines(listing: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
     """The raw zone's lines: ``d INT, file_name, line_no, line``, each line once."""
-    return raw_line_candidates(listing).distinct()
+    return raw_line_candidates(listing, first, last).distinct()
 
 
 def staged_lines(listing: DataFrame) -> DataFrame:
-    """Non-blank lines of every staged file, each ``(file_name, line_no)`` once."""
-    return listing.select(*STAGED_COLUMNS).where(~is_blank(F.col("line"))).distinct()
+    """Non-blank lines of every staged file, copies not yet removed."""
+    return listing.select(*STAGED_COLUMNS).where(~is_blank(F.col("line")))
+
+
+def once(lines: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` of staged lines, once for a line that is listed repeatedly.
+
+    Lines are copies when file, line number and text are the same; a hash
+    stands for the text, which therefore stays out of the shuffle.
+    """
+    line = F.struct("file_name", "line_no", F.xxhash64("line")).alias("_line")
+    return lines.select(line, *columns).distinct().drop("_line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -97,8 +117,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def raw_records(listing: DataFrame) -> DataFrame:
-    """Raw lines with their parsed record: ``d, file_name, line_no, line, record, is_record``."""
-    return parse_lines(raw_lines(listing))
+    """Raw lines as often as they are listed, parsed: ``d, file_name, line_no, line, record, is_record``.
+
+    Take columns of it with :func:`once`.
+    """
+    return parse_lines(raw_line_candidates(listing))
 
 
 def lake_path(file_name: Column) -> Column:

@@ -141,8 +141,8 @@ def publish_stream(
             return
         day_sets = [d for w in weeks for d in requested_days(*week_days(w))]
         log = spark.read.schema(LINE_LOG_DDL).parquet(log_path)
-        week_lines = log.where(F.col("d").isin(day_sets)).select("d", "file_name", "line_no", "line").distinct()
-        publish_lines(spark, week_lines, lake, table, weeks=weeks)
+        week_lines = log.where(F.col("d").isin(day_sets)).select("d", "file_name", "line_no", "line")
+        publish_lines(spark, week_lines, lake, table, weeks=weeks, repeated=True)
 
     writer = listing.writeStream.foreachBatch(publish_batch).option(
         "checkpointLocation", _stream_checkpoint(spark, lake, "publish", checkpoint)

@@ -143,7 +143,7 @@ def test_flattening_keeps_row_count_and_flag_never_null(spark, small):
     from matchlake import jobs
 
     flat_rows = jobs.match_results(spark, small)
-    records = jobs._records(spark, small)
+    records = jobs._records(spark, small).select("file_name", "line_no").distinct()
     assert flat_rows.count() == records.count()
     assert flat_rows.where("flag_cancelled is null").count() == 0
     assert flat_rows.where("flag_cancelled = 1 and final_score <> 'N/A'").count() == 0

@@ -33,6 +33,24 @@ def test_staged_scan_pushes_file_name_filters(spark, small):
     assert "StringEndsWith(file_name," in plan
 
 
+@pytest.mark.parametrize("job", [jobs.parse_match_id, jobs.match_results, jobs.assign_week, jobs.validate_records])
+def test_copies_are_removed_without_shuffling_the_text(spark, small, job):
+    plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert exchanges and not any(" line#" in e or "(line#" in e for e in exchanges)
+
+
+@pytest.mark.parametrize("job", [jobs.read_raw_range, jobs.read_raw_range_missing_days, jobs.day_coverage])
+def test_staged_scans_read_only_the_requested_days(spark, small, job):
+    plan = plan_of(job(spark, small, 20240108, 20240114))
+    assert "GreaterThanOrEqual(file_name,d=20240108)" in plan and "LessThan(file_name,d=20240115)" in plan
+
+
+def test_request_calendar_reads_only_the_requested_days(spark, small):
+    plan = plan_of(jobs.date_spine(spark, small, 20240108, 20240114))
+    assert "GreaterThanOrEqual(d,20240108)" in plan and "LessThanOrEqual(d,20240114)" in plan
+
+
 @pytest.mark.parametrize(
     "job", [jobs.match_results, jobs.validation_report, jobs.explode_matches, jobs.control_totals]
 )
