@@ -210,8 +210,11 @@ def near_copy_classes(docs: DataFrame, least: float = LIKENESS) -> DataFrame:
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "near-copies")
     write_signatures(docs, f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
-    texts = signed.where("doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("id"))
-    own = signed.join(texts, "digest").where("doc_id = id").dropDuplicates(["id"])
+    # Tables in between leave joins free to spread a text that very many documents share.
+    firsts = signed.where("doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("id"))
+    firsts.write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
+    own = signed.withColumnRenamed("doc_id", "id").join(texts, ["digest", "id"], "left_semi").dropDuplicates(["id"])
     own.select("id", F.explode("bands").alias("bucket")).write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets")
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -235,7 +238,8 @@ def near_copy_classes(docs: DataFrame, least: float = LIKENESS) -> DataFrame:
     classes = components(stars.toDF("a", "b").union(spark.read.parquet(f"{folder}/rest")))
 
     classed = texts.join(classes, "id", "left").select("digest", F.coalesce("component", "id").alias("class_id"))
-    found = signed.select("doc_id", "digest").join(classed, "digest", "left")
+    classed.write.parquet(f"{folder}/classes")
+    found = signed.select("doc_id", "digest").join(spark.read.parquet(f"{folder}/classes"), "digest", "left")
     kept = F.coalesce(F.col("class_id") == F.col("doc_id"), F.lit(True)).alias("kept")
     class_id = F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id")
     return found.select("doc_id", class_id, F.when(F.col("doc_id").isNull(), True).otherwise(kept).alias("kept"))
