@@ -28,6 +28,8 @@ LIKENESS = 0.8
 #: Texts of a bucket that are compared in one place, and texts that a task holds at a time.
 BLOCK_TEXTS = 500
 SHARD_TEXTS = 4000
+#: Bits that mark which ids are needed, 16 MB in all whatever the size of the data, and bits in one row of them.
+MARKS, ROW_MARKS = 1 << 27, 1 << 15
 
 
 def bags(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -113,6 +115,20 @@ def write_signatures(docs: DataFrame, path: str) -> None:
     signed_docs.write.parquet(path)
 
 
+def likely_needed(texts: DataFrame, needed: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``id`` has its mark set by an ``id`` of ``needed``: all needed ones and few others.
+
+    It spares other texts the shuffle of the exact join that follows. The marks have a fixed size, so they can be sent
+    to every task; the more ids are needed, the more other texts pass.
+    """
+    mark = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    row, bit = F.floor(mark / ROW_MARKS), mark % ROW_MARKS
+    marks = needed.groupBy(row.alias("row")).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return texts.join(F.broadcast(marks), (row == F.col("row")) & is_set, "left_semi")
+
+
 def write_bags(texts: DataFrame, needed: DataFrame, path: str) -> None:
     """The bags of those ``id, text`` rows whose ``id`` is in ``needed``."""
 
@@ -121,7 +137,7 @@ def write_bags(texts: DataFrame, needed: DataFrame, path: str) -> None:
             found = pa.array([bag.tobytes() for bag in bags(batch.column("text"))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("id"), found], ["id", "bag"])
 
-    held = texts.join(needed, "id", "left_semi").mapInArrow(bagged, "id long, bag binary")
+    held = likely_needed(texts, needed).join(needed, "id", "left_semi").mapInArrow(bagged, "id long, bag binary")
     held.dropDuplicates(["id"]).write.parquet(path)
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from matchlake.llm.fingerprints import compare_with_edited, containment, from_text, merge, resemblance, text_sketches
-from matchlake.llm.near_copies import bags, likeness, near_copy_classes, overlaps, signatures
+from matchlake.llm.near_copies import bags, likeness, likely_needed, near_copy_classes, overlaps, signatures
 from matchlake.llm.similar_vectors import link_vectors
 
 
@@ -15,6 +15,13 @@ def test_near_copies_share_a_class(odd_docs, no_docs):
     assert near_copy_classes(no_docs).count() == 0
 
 
+def test_marks_lose_no_needed_text(spark):
+    texts, needed = spark.range(-500, 20000), spark.range(-500, 20000, 7)
+    passed = {r["id"] for r in likely_needed(texts, needed).collect()}
+    assert set(range(-500, 20000, 7)) <= passed and len(passed) < 3000
+    assert likely_needed(texts, needed.where("id is null")).count() == 0
+
+
 def test_registers_agree_as_often_as_bags_are_alike():
     words = [f"v{k}" for k in range(400)]
     a, b = " ".join(words), " ".join(words[:340] + words[:60])
