@@ -9,11 +9,13 @@ the publishing jobs also take a lasting lake folder and table name.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.contract import REPORT_COLUMNS, TABLE_COLUMNS, WEEK_COLUMN
-from matchlake.operators import flatten, periods, quality, reports
+from matchlake.contract import REPORT_COLUMNS, RESULT_FIELDS, TABLE_COLUMNS, WEEK_COLUMN
+from matchlake.operators import flatten, matches, periods, quality, reports
 from matchlake.plans import lake as lake_io
 from matchlake.plans.landing import land_raw_days as land, landing_day_counts as day_counts
 from matchlake.plans.publishing import Lake, backfill_results as backfill, publish_lines
@@ -44,6 +46,12 @@ def results_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "results_history").select(*TABLE_COLUMNS)
 
 
+def _valid_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw records that meet the contract, parsed, as often as they are listed."""
+    parsed = staged.raw_records(staged_listing(spark, folder))
+    return parsed.where(F.size(quality.contract_errors(F.col("record"), F.col("is_record"))) == 0)
+
+
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     """Raw-zone lines that are JSON objects, parsed, as often as they are listed."""
     return staged.raw_records(staged_listing(spark, folder)).where("is_record")
@@ -281,6 +289,24 @@ def weekly_etl(spark: SparkSession, folder: str, week: int = DEFAULT_WEEK, lake:
     return publish_lines(spark, lines, target, name, weeks=[first], strict=strict, replace_weeks=True).results
 
 
+def scheduled_weekly_etl(spark: SparkSession, folder: str, first_week: int = 20240101, last_week: int = 20240325,
+                         lake: str | None = None, table: str | None = None) -> DataFrame:
+    """Run the weekly job for one week after another as its Monday schedule does, all into one results table.
+
+    The run for a week starts at midnight (UTC) on the Monday after it and knows only the pages fetched until then.
+    Returns the whole table, read by name.
+    """
+    target, name = Lake(lake or run_folder(spark, "scheduled")), table or table_name(RESULTS_TABLE)
+    fetches = fetch_log(spark, folder)
+    for week in periods.mondays(first_week, last_week):
+        first, last = periods.week_days(week)
+        start = F.lit(f"{periods.as_date(last) + dt.timedelta(days=1)}T00:00:00Z").cast("timestamp")
+        land(spark, fetches.where(F.col("fetched_at") < start), target, first, last)
+        lines = raw_zone.read_raw_zone(spark, target.raw, first, last).lines
+        written = publish_lines(spark, lines, target, name, weeks=[first], replace_weeks=True).results
+    return spark.table(name).select(*TABLE_COLUMNS) if spark.catalog.tableExists(name) else written
+
+
 def write_weekly_parquet(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{run_folder(spark, 'weekly-parquet')}/results"
     lake_io.write_weekly_parquet(results_history(spark, folder), target)
@@ -328,9 +354,7 @@ def league_report_limit(spark: SparkSession, folder: str, min_week: int = DEFAUL
 def league_report_from_raw(spark: SparkSession, folder: str, min_week: int = DEFAULT_WEEK,
                            league: str = "Premier Division") -> DataFrame:
     """The league report answered from staged raw lines, without a published table."""
-    parsed = staged.raw_records(staged_listing(spark, folder))
-    valid = parsed.where(F.size(quality.contract_errors(F.col("record"), F.col("is_record"))) == 0)
-    rows = quality.with_week(staged.once(valid, "d", *flatten.result_columns()))
+    rows = quality.with_week(staged.once(_valid_records(spark, folder), "d", *flatten.result_columns()))
     return rows.where((F.col(WEEK_COLUMN) >= min_week) & (F.col("league_name") == F.lit(league))).select(
         *REPORT_COLUMNS
     )
@@ -355,3 +379,34 @@ def results_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_match_ids(spark: SparkSession, folder: str) -> DataFrame:
     return reports.repeated_match_ids(results_history(spark, folder))
 
+
+def gate_typed_table(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Check columns, types and nulls of the published results; ``strict`` raises ``GateFailure`` when one fails."""
+    expected = {name: kind.lower() for name, kind in RESULT_FIELDS} | {WEEK_COLUMN: "int"}
+    required = ("fixture_date", "espn_match_id", "home_team", "away_team", "match_status")
+    report = quality.gate_table(read_table(spark, folder, "results_history"), expected, required)
+    if strict:
+        quality.enforce_table(report)
+    return report
+
+
+# ---------------------------------------------------------------------------
+# Matches over time
+
+
+def current_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Each match once, as last listed in the raw zone."""
+    return matches.current_matches(_valid_records(spark, folder).select("d", "line_no", *flatten.result_columns()))
+
+
+def league_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of every league from its finished matches."""
+    return matches.league_standings(current_matches(spark, folder))
+
+
+def page_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches added, removed or changed between successive fetches of the same page."""
+    pages = fetch_log(spark, folder).where("http_status = 200")
+    stored = f"{run_folder(spark, 'page-changes')}/matches"
+    matches.page_matches(pages).write.parquet(stored)
+    return matches.page_changes(pages.select("fetch_id", "edition", "d", "fetched_at"), spark.read.parquet(stored))

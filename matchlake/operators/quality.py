@@ -305,6 +305,55 @@ def enforce(report: DataFrame) -> None:
         raise GateFailure(f"weeks refused by the publish gates: {detail}")
 
 
+# ---------------------------------------------------------------------------
+# Gates of a table whose columns are typed already
+
+
+def gate_table(table: DataFrame, expected: dict[str, str], required: tuple[str, ...]) -> DataFrame:
+    """Check a typed table's columns: ``column_name, expected, actual, null_count, failure``.
+
+    One row for each column that is expected or present; names are
+    case-sensitive and their order is free. ``failure`` is the first that
+    applies of ``missing``, ``extra``, ``type`` and ``nulls`` (in a ``required``
+    column). All nulls are counted in one pass.
+    """
+    actual = {field.name: field.dataType.simpleString() for field in table.schema}
+    by_place = table.toDF(*[f"c{i}" for i in range(len(actual))])
+    counts = [F.count_if(F.col(name).isNull()).alias(name) for name in by_place.columns]
+    places = dict(zip(actual, by_place.columns, strict=True))
+    text = F.lit(None).cast("string")
+
+    def row(name: str) -> Column:
+        nulls = F.col(places[name]) if name in actual else F.lit(None).cast("bigint")
+        if name not in actual:
+            failure = F.lit("missing")
+        elif name not in expected:
+            failure = F.lit("extra")
+        elif expected[name] != actual[name]:
+            failure = F.lit("type")
+        else:
+            failure = F.when(nulls > 0, "nulls") if name in required else text
+        types = [F.lit(kinds[name]) if name in kinds else text for kinds in (expected, actual)]
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            types[0].alias("expected"),
+            types[1].alias("actual"),
+            nulls.alias("null_count"),
+            failure.alias("failure"),
+        )
+
+    rows = F.array(*[row(name) for name in {**expected, **actual}])
+    return by_place.agg(F.count("*").alias("n_rows"), *counts).select(F.inline(rows))
+
+
+def enforce_table(report: DataFrame) -> None:
+    """Raise :class:`GateFailure` naming every column of a :func:`gate_table` report that failed."""
+    failed = report.where("failure is not null").collect()
+    if failed:
+        detail = ", ".join(f"{r['column_name']}: {r['failure']}" for r in failed)
+        raise GateFailure(f"table refused by the gates: {detail}")
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same checks over view result_lines, written
 # independently of the Spark expressions above.

@@ -6,7 +6,7 @@ import pytest
 
 from sql_comparison import assert_same_rows
 from matchlake import jobs
-from matchlake.operators import flatten, periods, quality, reports
+from matchlake.operators import flatten, matches, periods, quality, reports
 from matchlake.plans import lake, publishing
 from matchlake.sources import payloads, raw_zone, staged
 
@@ -45,6 +45,8 @@ CASES = {
     "scan_results_table": (jobs.scan_results_table, lake.SCAN_RESULTS_TABLE_SQL),
     "league_report": (jobs.league_report, reports.LEAGUE_REPORT_SQL),
     "league_report_from_raw": (jobs.league_report_from_raw, reports.LEAGUE_REPORT_FROM_RAW_SQL),
+    "current_matches": (jobs.current_matches, matches.CURRENT_MATCHES_SQL),
+    "league_standings": (jobs.league_standings, matches.LEAGUE_STANDINGS_SQL),
     "control_totals": (jobs.control_totals, reports.CONTROL_TOTALS_SQL),
     "request_date_drift": (jobs.request_date_drift, reports.REQUEST_DATE_DRIFT_SQL),
     "week_row_counts": (jobs.week_row_counts, reports.WEEK_ROW_COUNTS_SQL),
