@@ -9,14 +9,12 @@ the publishing jobs also take a lasting lake folder and table name.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.contract import REPORT_COLUMNS, RESULT_FIELDS, TABLE_COLUMNS, WEEK_COLUMN
 from matchlake.operators import flatten, matches, periods, quality, reports
-from matchlake.plans import lake as lake_io
+from matchlake.plans import lake as lake_io, schedule
 from matchlake.plans.landing import land_raw_days as land, landing_day_counts as day_counts
 from matchlake.plans.publishing import Lake, backfill_results as backfill, publish_lines
 from matchlake.plans.publishing import publish_weekly_results as publish_week
@@ -296,15 +294,36 @@ def scheduled_weekly_etl(spark: SparkSession, folder: str, first_week: int = 202
     The run for a week starts at midnight (UTC) on the Monday after it and knows only the pages fetched until then.
     Returns the whole table, read by name.
     """
-    target, name = Lake(lake or run_folder(spark, "scheduled")), table or table_name(RESULTS_TABLE)
-    fetches = fetch_log(spark, folder)
-    for week in periods.mondays(first_week, last_week):
-        first, last = periods.week_days(week)
-        start = F.lit(f"{periods.as_date(last) + dt.timedelta(days=1)}T00:00:00Z").cast("timestamp")
-        land(spark, fetches.where(F.col("fetched_at") < start), target, first, last)
-        lines = raw_zone.read_raw_zone(spark, target.raw, first, last).lines
-        written = publish_lines(spark, lines, target, name, weeks=[first], replace_weeks=True).results
-    return spark.table(name).select(*TABLE_COLUMNS) if spark.catalog.tableExists(name) else written
+    name = table or table_name(RESULTS_TABLE)
+    target = Lake(lake or run_folder(spark, "scheduled"))
+    schedule.run_schedule(spark, fetch_log(spark, folder), target, name, first_week, last_week)
+    return schedule.published(spark, name)
+
+
+def refresh_late_weeks(spark: SparkSession, folder: str, first_week: int = 20240101, last_week: int = 20240325,
+                       lake: str | None = None, table: str | None = None) -> DataFrame:
+    """Publish again the weeks whose pages came or changed after their scheduled run; one row per week.
+
+    ``lake`` and ``table`` are those that scheduled runs filled; without them the schedule is run first.
+    """
+    fetches, name = fetch_log(spark, folder), table or table_name(RESULTS_TABLE)
+    target = Lake(lake or run_folder(spark, "refresh"))
+    if lake is None:
+        schedule.run_schedule(spark, fetches, target, name, first_week, last_week)
+    return schedule.refresh_late_weeks(spark, fetches, target, name, first_week, last_week)
+
+
+def week_gate_history(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
+    """The gates' outcome for every logged publish run, added to the lasting table at ``history``."""
+    runs, lines = read_table(spark, folder, "publish_runs"), read_table(spark, folder, "run_lines")
+    return schedule.record_outcomes(spark, schedule.run_outcomes(runs, lines), history or run_folder(spark, "gate-history"))
+
+
+def replay_publish_runs(spark: SparkSession, folder: str, lake: str | None = None, table: str | None = None) -> DataFrame:
+    """The results table that all logged publish runs leave; a run that fails a gate changes nothing."""
+    runs, lines = read_table(spark, folder, "publish_runs"), read_table(spark, folder, "run_lines")
+    target = Lake(lake or run_folder(spark, "replay"))
+    return schedule.replay_runs(spark, runs, lines, target, table or table_name(RESULTS_TABLE))
 
 
 def write_weekly_parquet(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,8 +61,9 @@ def files_of_days(listing: DataFrame, first: int, last: int) -> DataFrame:
     return listing.where((name >= f"d={first}") & (name < f"d={last + 1}"))
 
 
-def raw_line_candidates(listing: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
-    """Non-blank raw-zone lines with their request day ``d``, copies not yet removed.
+def raw_line_candidates(listing: DataFrame, first: int | None = None, last: int | None = None,
+                        carried: tuple[str, ...] = ()) -> DataFrame:
+    """Non-blank raw-zone lines with their request day ``d`` and ``carried`` columns, copies not yet removed.
 
     With ``first`` and ``last`` (yyyyMMdd) only lines of those days. The tests
     on the file name reach the Parquet scan as pushed filters, so other files
@@ -72,10 +73,10 @@ def raw_line_candidates(listing: DataFrame, first: int | None = None, last: int
     if first is not None:
         listing = files_of_days(listing, first, last)
     return (
-        listing.select(*STAGED_COLUMNS)
+        listing.select(*STAGED_COLUMNS, *carried)
         .where(name.startswith("d=") & name.endswith("-results.json"))
         .where(_request_day(name).isNotNull() & ~is_blank(F.col("line")))
-        .select(date_to_day_key(_request_day(name)).alias("d"), *STAGED_COLUMNS)
+        .select(date_to_day_key(_request_day(name)).alias("d"), *STAGED_COLUMNS, *carried)
     )
 
 

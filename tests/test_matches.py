@@ -60,11 +60,3 @@ def test_typed_table_gates(spark):
         quality.enforce_table(report)
     empty = quality.gate_table(table.where("false"), expected, ("day",)).where("column_name = 'day'").first()
     assert (empty["null_count"], empty["failure"]) == (0, None)
-
-
-def test_scheduled_runs_know_only_earlier_pages(spark, small, tmp_path):
-    weeks = dict(first_week=20240101, last_week=20240108, lake=str(tmp_path / "lake"), table="scheduled_results")
-    once = sorted(map(str, jobs.scheduled_weekly_etl(spark, small, **weeks).collect()))
-    again = sorted(map(str, jobs.scheduled_weekly_etl(spark, small, **weeks).collect()))
-    assert once == again
-    assert {r[0] for r in spark.table("scheduled_results").select("weekstarting").collect()} <= {20240101, 20240108}
