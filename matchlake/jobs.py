@@ -289,7 +289,7 @@ def weekly_etl(spark: SparkSession, folder: str, week: int = DEFAULT_WEEK, lake:
 
 def scheduled_weekly_etl(spark: SparkSession, folder: str, first_week: int = 20240101, last_week: int = 20240325,
                          lake: str | None = None, table: str | None = None) -> DataFrame:
-    """Run the weekly job for one week after another as its Monday schedule does, all into one results table.
+    """Fill one results table as the weekly job does when it runs every Monday.
 
     The run for a week starts at midnight (UTC) on the Monday after it and knows only the pages fetched until then.
     Returns the whole table, read by name.

@@ -7,18 +7,16 @@ later refresh can tell the weeks for which another page stands by now.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.contract import RESULT_COLUMNS, RESULTS_DDL, TABLE_COLUMNS, WEEK_COLUMN
-from matchlake.functions.values import date_to_day_key
+from matchlake.functions.values import date_to_day_key, day_key_to_date
 from matchlake.operators.flatten import result_columns
-from matchlake.operators.periods import as_date, mondays, week_days
+from matchlake.operators.periods import mondays, week_days
 from matchlake.operators.quality import WeeklyProfile, field_kinds, with_errors, with_week
 from matchlake.plans.lake import path_exists, register_results_table, replace_partitions, write_weekly_parquet
-from matchlake.plans.landing import land_raw_days
+from matchlake.plans.landing import land_days, requested_days
 from matchlake.plans.publishing import Lake, publish_lines
 from matchlake.sources.payloads import choose_daily_pages
 from matchlake.sources.raw_zone import read_raw_zone
@@ -31,21 +29,25 @@ def _standing_pages(fetches: DataFrame, first: int, last: int) -> DataFrame:
     return with_week(choose_daily_pages(fetches, first, last).pages.select("edition", "d", "fetch_id"))
 
 
-def run_week(spark: SparkSession, fetches: DataFrame, lake: Lake, table: str, week: int) -> None:
-    """Land and publish one week from ``fetches`` and record which pages it was made of."""
-    first, last = week_days(week)
-    land_raw_days(spark, fetches, lake, first, last)
-    lines = read_raw_zone(spark, lake.raw, first, last).lines
-    publish_lines(spark, lines, lake, table, weeks=[first], replace_weeks=True)
-    replace_partitions(_standing_pages(fetches, first, last), lake.path("chosen_pages"), WEEK_COLUMN, [first])
+def run_weeks(spark: SparkSession, fetches: DataFrame, lake: Lake, table: str, weeks: list[int]) -> None:
+    """Land and publish exactly these weeks from ``fetches`` and record which pages they were made of."""
+    first, last = weeks[0], week_days(weeks[-1])[1]
+    days = [day for week in weeks for day in requested_days(*week_days(week))]
+    of_weeks = fetches.where(F.col("d").isin(days))
+    land_days(spark, of_weeks, lake, days)
+    lines = read_raw_zone(spark, lake.raw, first, last).lines.where(F.col("d").isin(days))
+    publish_lines(spark, lines, lake, table, weeks=weeks, replace_weeks=True)
+    replace_partitions(_standing_pages(of_weeks, first, last), lake.path("chosen_pages"), WEEK_COLUMN, weeks)
 
 
 def run_schedule(spark: SparkSession, fetches: DataFrame, lake: Lake, table: str, first_week: int, last_week: int) -> None:
-    """The scheduled run of every week in order, each with the pages fetched before it started."""
-    for week in mondays(first_week, last_week):
-        start = as_date(week) + dt.timedelta(days=7)
-        known = fetches.where(F.col("fetched_at") < F.lit(f"{start}T00:00:00Z").cast("timestamp"))
-        run_week(spark, known, lake, table, week)
+    """What the scheduled runs of all these weeks leave, each made of the pages fetched before it started.
+
+    No two weeks share a request day, so one pass serves them all.
+    """
+    start = (F.unix_date(F.trunc(day_key_to_date(F.col("d")), "week")) + 7) * 86400
+    known = fetches.where(F.unix_seconds("fetched_at") < start)
+    run_weeks(spark, known, lake, table, mondays(first_week, last_week))
 
 
 def published(spark: SparkSession, table: str) -> DataFrame:
@@ -75,8 +77,8 @@ def refresh_late_weeks(spark: SparkSession, fetches: DataFrame, lake: Lake, tabl
 
     late = per_week(now.join(used, ["edition", "d", "fetch_id"], "left_anti"))
     before = table_rows()
-    for week in sorted(late):
-        run_week(spark, fetches, lake, table, week)
+    if late:
+        run_weeks(spark, fetches, lake, table, sorted(late))
     after = table_rows() if late else before
     rows = [(week, late.get(week, 0), before.get(week, 0), after.get(week, 0), week in late) for week in weeks]
     ddl = f"{WEEK_COLUMN} INT, n_late_pages BIGINT, n_rows_before BIGINT, n_rows_after BIGINT, refreshed BOOLEAN"
