@@ -4,81 +4,125 @@ Both are interpolated bigram models over one vocabulary of words. A document's
 score is how much more each of its tokens costs under the target model than
 under the background model: the lower, the more it is like the target.
 
-Counts cover every word and bigram of all documents. They are kept in tables of
-a fixed number of slots, chosen by hash, so a model has the same size for any
-corpus; rare words that share a slot are smoothed together.
+Counts are exact: every different word and bigram of all documents has its own,
+under a 64-bit key. No task ever holds a whole model. Texts are dealt to chunks
+of a fixed size, each chunk sends its own counts to where they are added up by
+ranges of keys, and gets back the sums of just the keys that it has. However
+common a word is, a chunk sends it once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from matchlake.llm.text_arrays import byte_blocks, mix, word_hashes
 
-WORD_SLOTS = 1 << 17
-PAIR_SLOTS = 1 << 20
+#: Text that one task holds at a time; more texts make more chunks.
+CHUNK_BYTES = 1 << 23
+#: Chunks whose keys, if all differ, are added up in one place.
+RANGE_CHUNKS = 2
 PAIR_SHARE = 0.7
-#: Added to the count of every word slot, so that no word is impossible.
+#: Added to the count of every word, so that no word is impossible.
 UNSEEN = 0.01
 
 
-def slots(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of each word its slot, that of the word before it and of the two together, and the first word of each row.
-
-    The first word of a text follows a start mark, which has slot 0.
-    """
-    hashes, first = word_hashes(data, offsets)
-    before = np.concatenate([np.zeros(1, np.uint64), hashes[:-1]])[: len(hashes)]
-    before[first[:-1][np.diff(first) > 0]] = 0
-    word = (hashes % np.uint64(WORD_SLOTS - 1)).astype(np.int64) + 1
-    previous = np.where(before == 0, 0, (before % np.uint64(WORD_SLOTS - 1)).astype(np.int64) + 1)
-    pair = mix(before * np.uint64(31) + hashes) % np.uint64(PAIR_SLOTS)
-    return word, previous, pair.astype(np.int64), first
+#: How often a key occurs, and how often as the last word of a text, in all texts and in those of the target.
+COUNTS = ("n", "ends", "n_target", "ends_target")
 
 
-def count_slots(docs: DataFrame) -> DataFrame:
-    """``slot, n, n_target`` over all texts: word slots first, then those of words as predecessors, then pairs.
+def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Two keys of each token, as rows, and the number of tokens of each text.
 
-    ``docs`` has ``text`` and ``is_target``. Each task adds up its texts before anything is shuffled.
+    They stand for the word and for it together with the word before it; those of words are odd. The first word of a
+    text follows a start mark.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = 2 * WORD_SLOTS + PAIR_SLOTS
-        counts = np.zeros((2, size), np.int64)
-        for batch in batches:
-            target = batch.column("is_target").fill_null(False).to_numpy(zero_copy_only=False)
-            for row, data, offsets in byte_blocks(batch.column("text")):
-                word, previous, pair, first = slots(data, offsets)
-                wanted = np.repeat(target[row : row + len(offsets) - 1], np.diff(first))
-                for at, values in ((0, word), (WORD_SLOTS, previous), (2 * WORD_SLOTS, pair)):
-                    values = values + at
-                    counts[0] += np.bincount(values, minlength=size)
-                    counts[1] += np.bincount(values[wanted], minlength=size)
-        used = np.flatnonzero(counts[0]).astype(np.int32)
-        for part in np.array_split(used, len(used) // 50_000 + 1):
-            columns = [pa.array(part), pa.array(counts[0][part]), pa.array(counts[1][part])]
-            yield pa.RecordBatch.from_arrays(columns, ["slot", "n", "n_target"])
-
-    counted = docs.select("text", "is_target").mapInArrow(count, "slot int, n long, n_target long")
-    return counted.groupBy("slot").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-
-
-def own_counts(row: np.ndarray, slot: np.ndarray) -> np.ndarray:
-    """How often each slot occurs in its own text."""
-    _, at, n = np.unique(row * (1 << 24) + slot, return_inverse=True, return_counts=True)
+    hashes, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for _, data, offsets in byte_blocks(texts):
+        found, first = word_hashes(data, offsets)
+        hashes.append(found)
+        sizes.append(np.diff(first))
+    word, sizes = np.concatenate(hashes), np.concatenate(sizes)
+    before = np.concatenate([np.zeros(1, np.uint64), word[:-1]])[: len(word)]
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
+    odd = np.uint64(1)
+    return np.stack([word | odd, mix(before * np.uint64(31) + word) & ~odd]), sizes
+
+
+def chunk_texts(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The documents of a chunk, and which of them are listed as targets there."""
+    docs, listed = table.filter(pc.invert(table["listed"])), table.filter(table["listed"])
+    target = pc.is_in(docs["doc_id"], value_set=listed["doc_id"].combine_chunks())
+    return docs, target.to_numpy().astype(bool)
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Compress whole numbers with bytes of one significance together, so that small ones take little room."""
+    data = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The numbers of each row."""
+    rows = []
+    for value in column:
+        packed = value.as_py()
+        data = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd")
+        rows.append(np.frombuffer(data, np.uint8).reshape(8, -1).T.ravel().view("<i8"))
+    return rows
+
+
+def count_keys(texts: DataFrame, ranges: int) -> DataFrame:
+    """For each chunk and range of keys, the ``COUNTS`` over all texts of the chunk's keys in ascending order.
+
+    Each row also has what its range adds to the sizes of the models: ``words`` (different ones) and the sum of each
+    count over words, as ``all_n`` and so on.
+    """
+    bounds = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // max(ranges, 2))
+
+    def count(table: pa.Table) -> pa.Table:
+        docs, target = chunk_texts(table)
+        keys, sizes = token_keys(docs["text"].combine_chunks())
+        found, at = np.unique(keys.ravel(), return_inverse=True)
+        wanted, last = np.repeat(target, sizes), (np.cumsum(sizes) - 1)[sizes > 0]
+        places = at, at[last], at[np.tile(wanted, 2)], at[last[wanted[last]]]
+        cuts = np.searchsorted(found, bounds)
+        columns = {"range": np.arange(ranges, dtype=np.int32), "chunk": np.full(ranges, table["chunk"][0].as_py(), np.int32)}
+        columns["keys"] = [pack(np.diff(k, prepend=np.uint64(0))) for k in np.split(found, cuts)]
+        for name, place in zip(COUNTS, places, strict=True):
+            columns[name] = [pack(n) for n in np.split(np.bincount(place, minlength=len(found)), cuts)]
+        return pa.table(columns)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        keys = [np.cumsum(k.view(np.uint64), dtype=np.uint64) for k in unpack(table["keys"])]
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        found, at = np.unique(np.concatenate(keys), return_inverse=True)
+        word = found % np.uint64(2) == 1
+        columns = {"chunk": table["chunk"], "range": table["range"], "words": np.full(len(table), word.sum(), np.int64)}
+        for name in COUNTS:
+            sums = np.bincount(at, np.concatenate(unpack(table[name])), len(found)).astype(np.int64)
+            columns[name] = [pack(n) for n in np.split(sums[at], cuts)]
+            columns[f"all_{name}"] = np.full(len(table), sums[word].sum(), np.int64)
+        return pa.table(columns)
+
+    packed = ", ".join(f"{c} binary" for c in COUNTS)
+    own = texts.groupBy("chunk").applyInArrow(count, f"range int, chunk int, keys binary, {packed}")
+    sums = ", ".join(f"{c} binary, all_{c} long" for c in COUNTS)
+    return own.groupBy("range").applyInArrow(add_up, f"chunk int, range int, words long, {sums}")
+
+
+def own_counts(row: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """How often each key, given by its number, occurs in its own text."""
+    _, at, n = np.unique(row * (key.max(initial=0) + 1) + key, return_inverse=True, return_counts=True)
     return n[at]
 
 
-def losses(table: np.ndarray, tokens: tuple, own: list[np.ndarray], counted: np.ndarray) -> np.ndarray:
-    """What each token costs in nats under the model with these counts, less the text's own where it was counted."""
-    tables = np.split(table, [WORD_SLOTS, 2 * WORD_SLOTS])
-    word, before, pair = (np.maximum(t[s] - o * counted, 0) for t, s, o in zip(tables, tokens, own, strict=True))
-    alone = (word + UNSEEN) / (tables[0].sum(dtype=np.float64) + UNSEEN * WORD_SLOTS)
-    return -np.log(PAIR_SHARE * np.minimum(pair, before) / np.maximum(before, 1) + (1 - PAIR_SHARE) * alone)
+def losses(word: np.ndarray, before: np.ndarray, pair: np.ndarray, tokens: int, words: int) -> np.ndarray:
+    """What each token costs in nats, from the counts of its word, of what stands before it and of the two together."""
+    alone = (word + UNSEEN) / (tokens + UNSEEN * words)
+    return -np.log(PAIR_SHARE * pair / np.maximum(before, 1) + (1 - PAIR_SHARE) * alone)
 
 
 def score(docs: DataFrame, targets: DataFrame) -> DataFrame:
@@ -88,29 +132,34 @@ def score(docs: DataFrame, targets: DataFrame) -> DataFrame:
     first less the second. A null or empty text has no tokens and zeros. The background is all documents. A text's
     own words never count in its favour: they are taken out of the models that have them.
     """
-    wanted = targets.select("doc_id").where("doc_id is not null").distinct().withColumn("is_target", F.lit(True))
-    marked = docs.select("doc_id", "text").join(wanted, "doc_id", "left")
-    counts = count_slots(marked).toArrow()
-    tables = np.zeros((2, 2 * WORD_SLOTS + PAIR_SLOTS), np.float32)
-    for k, name in enumerate(("n", "n_target")):
-        tables[k, counts["slot"].to_numpy()] = counts[name].to_numpy()
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n, sums = [np.zeros(0, np.int64)], [[np.zeros(0)], [np.zeros(0)]]
-            target = batch.column("is_target").fill_null(False).to_numpy(zero_copy_only=False)
-            for begin, data, offsets in byte_blocks(batch.column("text")):
-                *tokens, first = slots(data, offsets)
-                n.append(np.diff(first))
-                row = np.repeat(np.arange(len(n[-1])), n[-1])
-                own = [own_counts(row, t) for t in tokens]
-                for k, counted in enumerate((np.ones(len(row)), target[begin:][row])):
-                    total = np.concatenate([[0.0], np.cumsum(losses(tables[k], tokens, own, counted))])
-                    sums[k].append(total[first[1:]] - total[first[:-1]])
-            n = np.concatenate(n)
-            background, wanted = (np.concatenate(s) / np.maximum(n, 1) for s in sums)
-            columns = [batch.column("doc_id"), *map(pa.array, (n, wanted, background, wanted - background))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
+    chunks = (docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // CHUNK_BYTES + 1
+    listed = targets.select("doc_id", F.lit(None).cast("string").alias("text"), F.lit(True).alias("listed"))
+    texts = docs.select("doc_id", "text", F.lit(False).alias("listed")).union(listed.where("doc_id is not null").distinct())
+    chunk = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(chunks)).cast("int")
+    texts = texts.withColumn("chunk", chunk)
+
+    def scored(table: pa.Table, counts: pa.Table) -> pa.Table:
+        docs, target = chunk_texts(table)
+        keys, n = token_keys(docs["text"].combine_chunks())
+        at = np.unique(keys.ravel(), return_inverse=True)[1].reshape(keys.shape)
+        row, bounds = np.repeat(np.arange(len(n)), n), np.concatenate([[0], np.cumsum(n)])
+        first = bounds[:-1][n > 0]
+        own_word, own_pair = (own_counts(row, k) for k in at)
+        own_before = own_word - (at[0] == at[0][bounds[1:][row] - 1])
+        counts, costs = counts.sort_by("range"), []
+        size = {c: pc.sum(counts[c]).as_py() for c in counts.column_names if counts[c].type == pa.int64()}
+        for model, counted in (("_target", target[row].astype(np.int64)), ("", np.ones(len(row), np.int64))):
+            total, ends = (np.concatenate(unpack(counts[c + model])) for c in ("n", "ends"))
+            # A word stands before another wherever it doesn't end a text; the start mark does once in each text.
+            before = np.roll((total - ends)[at[0]] - own_before * counted, 1)
+            before[first] = size[f"all_ends{model}"] - counted[first]
+            word, pair = total[at[0]] - own_word * counted, total[at[1]] - own_pair * counted
+            cost = np.cumsum(losses(word, before, pair, size[f"all_n{model}"], size["words"]))
+            cost = np.concatenate([[0.0], cost])[bounds]
+            costs.append(np.diff(cost) / np.maximum(n, 1))
+        columns = [docs["doc_id"], *map(pa.array, (n, *costs, costs[0] - costs[1]))]
+        return pa.table(columns, ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
 
     kinds = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
-    return marked.mapInArrow(scored, kinds)
+    counts = count_keys(texts, chunks // RANGE_CHUNKS + 1)
+    return texts.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(scored, kinds)

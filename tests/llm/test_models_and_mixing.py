@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import functions as F
@@ -32,6 +33,27 @@ def test_target_like_documents_score_lower(spark, no_docs):
     assert score[98] == score[99] == 0 and language_model.score(no_docs, targets).count() == 0
 
 
+def test_losses_follow_exact_counts_of_a_large_vocabulary(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 1 << 20)
+    # Made-up words: 400,000 different ones, and as many bigrams that each occur in two documents.
+    texts = {k: " ".join(f"v{(k % 200) * 2000 + j}" for j in range(2000)) for k in range(400)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    targets = spark.createDataFrame([(k,) for k in range(100)], "doc_id long")
+    size, share = 400_000, language_model.PAIR_SHARE
+
+    def loss(others: int, tokens: int) -> float:
+        alone = (others + language_model.UNSEEN) / (tokens + language_model.UNSEEN * size)
+        # All texts have a start, so the first word has many others as rivals.
+        return -math.log(share * others + (1 - share) * alone)
+
+    for row in language_model.score(docs, targets).collect():
+        first = math.log(399) * (1 / 2000)
+        assert row["n_tokens"] == 2000 and abs(row["background_loss"] - loss(1, 2 * size) - first) < 1e-3
+        others = int(200 <= row["doc_id"] < 300)
+        first = math.log(100) * others / 2000
+        assert abs(row["target_loss"] - loss(others, size // 2) - first) < 1e-3
+
+
 def test_every_prefix_of_the_mix_is_within_a_block_of_its_weights(spark):
     rows = [(k, "abc"[(k % 7 > 2) + (k % 7 > 5)]) for k in range(2100)]
     docs = spark.createDataFrame(rows, "doc_id long, source string")
