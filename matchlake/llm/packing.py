@@ -3,22 +3,24 @@
 A solution is a set of sequences, and crossover works on whole sequences: the
 well-filled ones of one parent are injected into the other, the sequences there
 that hold the same pieces dissolve, and the pieces they lose go where they fit
-best. Each island evolves its own run of documents. Sequences that are full
-stay; the others migrate whole to fewer islands, where they are packed anew,
-until one island is left.
+best. Each island evolves its own stretch of the documents' order. Sequences
+that are full stay; the others migrate whole to fewer islands, each again a
+stretch of that order, where they are packed anew, until one island is left.
+A sequence is numbered by the place of its first piece in the order.
 """
 
 from __future__ import annotations
 
 import random
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+from matchlake.llm.ordered import range_bounds, range_of
 from matchlake.llm.token_files import crc
 from matchlake.llm.tokens import encoder
 from matchlake.plans.workspace import run_folder
@@ -26,9 +28,8 @@ from matchlake.plans.workspace import run_folder
 SEQUENCE_TOKENS = 2048
 ISLAND_PIECES = 4096
 FULL = 0.998
-PACKED = (
-    "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, settled boolean"
-)
+PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PACKED = f"{PIECE}, place long, sequence_id long, offset long, settled boolean"
 Groups = list[list[int]]
 
 
@@ -83,62 +84,93 @@ def evolve(sizes: list[int], capacity: int, seed: int, given: Groups = (), popul
     return max(living, key=rank)
 
 
-def pack_island(rows: dict[str, np.ndarray], first_id: int, capacity: int, last: bool) -> pa.RecordBatch:
-    """Give each piece of an island a sequence and a place in it; ``settled`` if the sequence is full."""
-    sizes, given = rows["length"].tolist(), []
-    if "sequence_id" in rows:
-        _, number = np.unique(rows["sequence_id"], return_inverse=True)
+def pack_island(rows: pa.Table, capacity: int, last: bool) -> pa.Table:
+    """Give each piece of an island a sequence and an offset in it; ``settled`` if the sequence is full.
+
+    Pieces of a sequence follow their ``place``, and the first one's is the number of the sequence.
+    """
+    sizes, place, given = rows["length"].to_pylist(), rows["place"].to_pylist(), []
+    if "sequence_id" in rows.column_names:
+        _, number = np.unique(rows["sequence_id"].to_numpy(), return_inverse=True)
         given = [[] for _ in range(number.max() + 1)]
         for i, k in enumerate(number.tolist()):
             given[k].append(i)
     sequence, offset = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
     settled = np.ones(len(sizes), bool)
-    for k, group in enumerate(evolve(sizes, capacity, len(sizes), given)):
-        at = 0
+    for group in evolve(sizes, capacity, len(sizes), given):
+        group, at = sorted(group, key=place.__getitem__), 0
         for i in group:
-            sequence[i], offset[i] = first_id + k, at
+            sequence[i], offset[i] = place[group[0]], at
             at += sizes[i]
         settled[group] = last or at >= FULL * capacity
-    columns = {k: rows[k] for k in ("doc_id", "piece", "start", "length", "ids_crc32")}
-    columns |= {"sequence_id": sequence, "offset": offset, "settled": settled}
-    return pa.RecordBatch.from_pydict(columns)
+    rows = rows.select(["doc_id", "piece", "start", "length", "ids_crc32", "place"])
+    for name, values in (("sequence_id", sequence), ("offset", offset), ("settled", settled)):
+        rows = rows.append_column(name, pa.array(values))
+    return rows
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def file_order() -> list[Column]:
+    """The order of rows in a folder of Parquet files that one job has written, for a table just read from there.
+
+    Spark reads such files in an order of its own. A longer name has a higher number.
+    """
+    name = F.col("_metadata.file_name")
+    return [F.length(name), name, F.col("_metadata.row_index")]
+
+
+def pack(
+    docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = SEQUENCE_TOKENS, order: Sequence[Column] = ()
+) -> DataFrame:
     """Pack whole texts (null: empty) into sequences of at most ``capacity`` tokens.
 
     Only documents longer than a sequence are cut, into pieces of ``capacity`` tokens and a rest. One row per
-    piece: its document, number, start there, length, CRC-32 of its ids, sequence and offset in that. Islands
-    take documents as they are read, so an order such as a mix of sources holds from sequence to sequence.
-    Only narrow rows of pieces ever move between tasks.
+    piece: its document, number, start there, length, CRC-32 of its ids, sequence and offset in that. Sequences are
+    numbered in the order of the documents, by default that in which Spark reads them: every stretch of
+    ``ISLAND_PIECES`` is packed by itself, so a mix of sources holds from stretch to stretch. What fills no sequence
+    there shares one with later pieces. Only narrow rows of pieces ever move between tasks.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "packing")
 
-    def first_islands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, names = encoder(tokenizer).ids, ("doc_id", "piece", "start", "length", "ids_crc32")
-        next_id, waiting = TaskContext.get().partitionId() << 32, []
-
-        def island() -> pa.RecordBatch:
-            columns = {k: pa.array(v) for k, v in zip(names, zip(*waiting, strict=True), strict=True)}
-            rows = {k: v if k == "doc_id" else v.to_numpy() for k, v in columns.items()}
-            return pack_island(rows, next_id, capacity, False).cast(ARROW_PACKED)
-
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of = encoder(tokenizer).ids
         for batch in batches:
-            for doc_id, text in zip(*batch.columns, strict=True):
+            rows, of = [], []
+            for i, (doc_id, text) in enumerate(zip(batch["doc_id"], batch["text"], strict=True)):
                 ids = np.append(ids_of(text.as_py()), np.uint32(end_id))
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
-                    waiting.append((doc_id.as_py(), piece, start, len(part), crc(part)))
-                if len(waiting) >= ISLAND_PIECES:
-                    yield island()
-                    next_id += len(waiting)
-                    waiting = []
-        if waiting:
-            yield island()
-
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts.mapInArrow(first_islands, PACKED).write.parquet(f"{folder}/0")
+                    rows.append((doc_id.as_py(), piece, start, len(part), crc(part)))
+                    of.append(i)
+            columns = [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), ARROW_PIECE, strict=True)] if rows else []
+            if columns:
+                by = batch["by"].take(pa.array(of, pa.int64()))
+                yield pa.RecordBatch.from_arrays([*columns, by], [*ARROW_PIECE.names, "by"])
+
+    def first_islands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, waiting = TaskContext.get().partitionId() << 40, []
+
+        def island(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+            places = pa.array(np.arange(place, place + len(rows)))
+            return pack_island(rows.append_column("place", places), capacity, False).combine_chunks().to_batches()
+
+        for batch in batches:
+            waiting.append(batch)
+            while sum(map(len, waiting)) >= ISLAND_PIECES:
+                rows = pa.Table.from_batches(waiting)
+                yield from island(rows[:ISLAND_PIECES])
+                place, waiting = place + ISLAND_PIECES, rows[ISLAND_PIECES:].to_batches()
+        if sum(map(len, waiting)):
+            yield from island(pa.Table.from_batches(waiting))
+
+    by = F.struct(*[c.alias(f"c{k}") for k, c in enumerate(order or [F.monotonically_increasing_id()])]).alias("by")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), by)
+    kind = texts.schema["by"].dataType.simpleString()
+    texts.mapInArrow(cut, f"{PIECE}, by {kind}").write.parquet(f"{folder}/pieces")
+    pieces = spark.read.parquet(f"{folder}/pieces")
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), pieces.count() // ISLAND_PIECES + 1)
+    pieces = pieces.repartitionByRange(parts, "by", "piece").sortWithinPartitions("by", "piece").drop("by")
+    pieces.mapInArrow(first_islands, PACKED).write.parquet(f"{folder}/0")
     done, turn = [], 0
     while True:
         packed = spark.read.parquet(f"{folder}/{turn}")
@@ -151,23 +183,16 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = SEQUE
     result = done[0]
     for part in done[1:]:
         result = result.union(part)
-    return result.drop("settled")
+    return result.drop("settled", "place")
 
 
-ARROW_PACKED = pa.schema(
-    [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64())]
-    + [("ids_crc32", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("settled", pa.bool_())]
+ARROW_PIECE = pa.schema(
+    [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
 )
 
 
 def migrate(pieces: DataFrame, islands: int, turn: int, capacity: int) -> DataFrame:
-    """Deal sequences that aren't full whole to new islands and pack these. The last turn settles all."""
+    """Deal sequences that aren't full whole to new islands, in their order, and pack these. The last turn settles all."""
     last = islands == 1 or turn >= 8
-
-    def settle(key: tuple, table: pa.Table) -> pa.Table:
-        rows = {k: v.combine_chunks() if k == "doc_id" else v.to_numpy() for k, v in zip(table.column_names, table.columns)}
-        first_id = (turn << 58) + (key[0].as_py() << 32)
-        return pa.Table.from_batches([pack_island(rows, first_id, capacity, last).cast(ARROW_PACKED)])
-
-    island = F.pmod(F.xxhash64("sequence_id"), F.lit(islands)).alias("island")
-    return pieces.groupBy(island).applyInArrow(settle, PACKED)
+    island = range_of("sequence_id", range_bounds(pieces, "sequence_id", islands)).alias("island")
+    return pieces.groupBy(island).applyInArrow(lambda rows: pack_island(rows, capacity, last), PACKED)

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matchlake.llm.packing import pack
+from matchlake.llm import packing
+from matchlake.llm.packing import file_order, pack
 from matchlake.llm.token_files import decode, encode, read_documents, token_at, token_digests, write_tokens
 from matchlake.llm.tokens import encoder, tokenizer_file
 
@@ -52,3 +53,22 @@ def test_sequences_are_gapless_and_few(odd_docs, no_docs):
         simple[at : at + 1] = [length + (simple[at] if at < len(simple) else 0)]
     assert len(sequences) <= len(simple)
     assert pack(no_docs, tokenizer_file()).agg(F.count("*")).first()[0] == 0
+
+
+def test_sequences_follow_the_order_of_files_of_unequal_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(packing, "ISLAND_PIECES", 50)
+    # Later files are larger, and Spark reads large files first.
+    sizes = [20, 60, 140, 380]
+    file_of = [k for k, n in enumerate(sizes) for _ in range(n)]
+    rows = [(k, "word " * (5 + k * 7 % 40), file_of[k]) for k in range(sum(sizes))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, file int").repartitionByRange(4, "file")
+    docs.sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/docs")
+    read = spark.read.parquet(f"{tmp_path}/docs")
+    sequences = {}
+    for r in pack(read, tokenizer_file(), capacity=128, order=file_order()).orderBy("sequence_id", "offset").collect():
+        sequences.setdefault(r["sequence_id"], []).append(r["doc_id"])
+    firsts = [ids[0] for ids in sequences.values()]
+    assert sorted(k for ids in sequences.values() for k in ids) == list(range(600))
+    assert firsts == sorted(firsts) and all(ids == sorted(ids) for ids in sequences.values())
+    near = [ids[-1] - ids[0] < 100 for ids in sequences.values()]
+    assert sum(near) > 0.8 * len(near)
