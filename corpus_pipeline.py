@@ -22,8 +22,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near copies, that with the smallest ``doc_id``. Repeated rows count as one."""
-    classes = near_copies.near_copy_classes(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    return docs.join(classes.where("not kept"), "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    gone = near_copies.near_copy_classes(docs, keyed=True).where("not kept").select("doc_id", "text_key")
+    rest = docs.withColumn("text_key", near_copies.text_key()).join(gone, ["doc_id", "text_key"], "left_anti")
+    return rest.select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from matchlake.llm.components import components
 from matchlake.llm.text_arrays import BASE, byte_blocks, mix, shingle_hashes
@@ -95,8 +95,13 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return common / max(1, len(a) + len(b) - common)
 
 
+def text_key() -> Column:
+    """A number for each text (null: empty), which tells rows of one ``doc_id`` apart."""
+    return F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")
+
+
 def write_signatures(docs: DataFrame, path: str) -> None:
-    """``doc_id``, a digest of the text (null: empty) and its band hashes (none for a text without words)."""
+    """``doc_id``, ``text_key``, a digest of the text (null: empty) and its band hashes (none for a text without words)."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,12 +112,12 @@ def write_signatures(docs: DataFrame, path: str) -> None:
                 bands = band_hashes(signatures(rows))
                 found = [b if len(r) else b[:0] for r, b in zip(rows, bands, strict=True)]
                 digests = [hashlib.blake2b(t.as_buffer(), digest_size=16).digest() for t in part]
-                ids = batch.column("doc_id").slice(at, len(part))
-                columns = [ids, pa.array(digests, pa.binary()), pa.array(found, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "bands"])
+                ids = (batch.column(c).slice(at, len(part)) for c in ("doc_id", "text_key"))
+                columns = [*ids, pa.array(digests, pa.binary()), pa.array(found, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "digest", "bands"])
 
-    signed_docs = docs.select("doc_id", "text").mapInArrow(signed, "doc_id long, digest binary, bands array<long>")
-    signed_docs.write.parquet(path)
+    kinds = "doc_id long, text_key long, digest binary, bands array<long>"
+    docs.select("doc_id", "text", text_key()).mapInArrow(signed, kinds).write.parquet(path)
 
 
 def likely_needed(texts: DataFrame, needed: DataFrame) -> DataFrame:
@@ -213,12 +218,13 @@ def linked_blocks(members: DataFrame, stored: DataFrame, least: float) -> DataFr
     return placed.join(stored, "id").groupBy(shard).applyInArrow(compare, "a long, b long")
 
 
-def near_copy_classes(docs: DataFrame, least: float = LIKENESS) -> DataFrame:
+def near_copy_classes(docs: DataFrame, least: float = LIKENESS, keyed: bool = False) -> DataFrame:
     """Class every document of ``doc_id, text`` with its near copies, directly or through others.
 
     One row per document: ``doc_id``, ``class_id`` (the smallest ``doc_id`` of its class) and ``kept`` (whether that
     is its own). Equal texts are one class and are compared with others once. Texts without words match only equal
-    ones. A row without a ``doc_id`` is kept, in no class.
+    ones. A row without a ``doc_id`` is kept, in no class. Rows that share a ``doc_id`` but differ in text are classed
+    each by its own text; with ``keyed``, the column ``text_key`` tells them apart.
 
     Every bucket first compares its most central text with the rest, which settles groups of copies in one step per
     text; buckets that then still hold different classes are compared in full, block by block.
@@ -227,10 +233,12 @@ def near_copy_classes(docs: DataFrame, least: float = LIKENESS) -> DataFrame:
     write_signatures(docs, f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
     # Tables in between leave joins free to spread a text that very many documents share.
-    firsts = signed.where("doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("id"))
-    firsts.write.parquet(f"{folder}/texts")
+    firsts = signed.where("doc_id is not null").groupBy("digest", "text_key").agg(F.min("doc_id").alias("first"))
+    # A text goes by a number of its own, made from its first row, as a doc_id may have several texts.
+    firsts.select("digest", "first", F.xxhash64("first", "text_key").alias("id")).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
-    own = signed.withColumnRenamed("doc_id", "id").join(texts, ["digest", "id"], "left_semi").dropDuplicates(["id"])
+    row_id = F.xxhash64("doc_id", "text_key").alias("id")
+    own = signed.select(row_id, "digest", "bands").join(texts, ["digest", "id"], "left_semi").dropDuplicates(["id"])
     own.select("id", F.explode("bands").alias("bucket")).write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets")
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -239,7 +247,7 @@ def near_copy_classes(docs: DataFrame, least: float = LIKENESS) -> DataFrame:
     met = members.groupBy("id").agg(F.sum("n").alias("met"))
     members.join(met, "id").select("bucket", "id", "met").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
-    write_bags(docs.select(F.col("doc_id").alias("id"), "text"), members.select("id").distinct(), f"{folder}/bags")
+    write_bags(docs.select("doc_id", "text", text_key()).select(row_id, "text"), members.select("id").distinct(), f"{folder}/bags")
     stored = spark.read.parquet(f"{folder}/bags")
     centre = members.groupBy("bucket").agg(F.max_by("id", F.struct("met", -F.col("id"))).alias("centre"))
     stars = members.join(centre, "bucket").where("id <> centre")
@@ -253,9 +261,13 @@ def near_copy_classes(docs: DataFrame, least: float = LIKENESS) -> DataFrame:
     linked_blocks(mixed, stored, least).write.parquet(f"{folder}/rest")
     classes = components(stars.toDF("a", "b").union(spark.read.parquet(f"{folder}/rest")))
 
-    classed = texts.join(classes, "id", "left").select("digest", F.coalesce("component", "id").alias("class_id"))
-    classed.write.parquet(f"{folder}/classes")
-    found = signed.select("doc_id", "digest").join(spark.read.parquet(f"{folder}/classes"), "digest", "left")
-    kept = F.coalesce(F.col("class_id") == F.col("doc_id"), F.lit(True)).alias("kept")
+    classed = texts.join(classes, "id", "left").select("digest", "first", F.coalesce("component", "id").alias("class"))
+    classed.write.parquet(f"{folder}/classed")
+    classed = spark.read.parquet(f"{folder}/classed")
+    names = classed.groupBy("class").agg(F.min("first").alias("class_id"))
+    classed.join(names, "class").select("digest", "class_id").write.parquet(f"{folder}/classes")
+    found = signed.select("doc_id", "text_key", "digest").join(spark.read.parquet(f"{folder}/classes"), "digest", "left")
+    kept = F.coalesce(F.col("class_id") == F.col("doc_id"), F.lit(True))
     class_id = F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id")
-    return found.select("doc_id", class_id, F.when(F.col("doc_id").isNull(), True).otherwise(kept).alias("kept"))
+    kept = F.when(F.col("doc_id").isNull(), True).otherwise(kept).alias("kept")
+    return found.select("doc_id", class_id, kept, *["text_key"] * keyed)

@@ -15,6 +15,14 @@ def test_near_copies_share_a_class(odd_docs, no_docs):
     assert near_copy_classes(no_docs).count() == 0
 
 
+def test_each_text_of_a_shared_id_finds_its_near_copies(spark):
+    # Made-up texts: each of the two under id 5 has a near copy under another id.
+    one, two = (" ".join(f"{c}{k}" for k in range(200)) for c in "ab")
+    rows = [(5, one), (5, two), (7, one + " end"), (8, two + " end"), (3, "something else")]
+    found = near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(3, 3, True), (5, 5, True), (5, 5, True), (7, 5, False), (8, 5, False)]
+
+
 def test_marks_lose_no_needed_text(spark):
     texts, needed = spark.range(-500, 20000), spark.range(-500, 20000, 7)
     passed = {r["id"] for r in likely_needed(texts, needed).collect()}
