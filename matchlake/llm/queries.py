@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from matchlake.llm import (
     fingerprints,
     language_model,
+    lexical_search,
     mixing,
     near_copies,
     packing,
@@ -15,6 +16,7 @@ from matchlake.llm import (
     repeated_words,
     similar_vectors,
     token_files,
+    toxicity,
 )
 from matchlake.llm.tokens import tokenizer_file
 from matchlake.plans.workspace import run_folder
@@ -79,3 +81,21 @@ def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def remove_seen_words(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the sequences of 13 words that an earlier document has."""
     return repeated_words.remove_seen(spark.read.parquet(f"{folder}/documents.parquet")).drop("kept")
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from two thirds of the labels; ``held_out`` marks the other third."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    model = toxicity.fit(toxicity.sample_labelled(docs, labels))
+    scored = toxicity.score(docs.select("doc_id", "text"), model)
+    predicted = (F.col("toxicity") >= 0.7).cast("int").alias("predicted")
+    held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held_out, F.col("toxicity").alias("score"), predicted)
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for the text of each benchmark item."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return lexical_search.rank(spark.read.parquet(f"{folder}/documents.parquet"), items)
