@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Optional sign and digits, optionally a dot and digits; group 1 is the integer part.
 LENIENT_INT_PATTERN = r"^\s*([+-]?[0-9]+)(?:[.][0-9]+)?\s*$"
@@ -41,6 +42,26 @@ def parse_json(text: Column) -> Column:
     return F.get(F.transform(F.array(pair), only_value), F.lit(0))
 
 
+def whole_text_json(text: Column, ddl: str) -> Column:
+    """Read text that is one JSON object into a struct with the fields of ``ddl``; any other text gives NULL.
+
+    A field whose value has another type is NULL. The reader stops after the first value it finds, so the text is read
+    as the first of two list elements. The second holds a hash of the text, which the text itself can't foresee.
+    """
+    fields = T.StructType.fromDDL(ddl).fields
+    pair = T.ArrayType(T.StructType([*fields, T.StructField("_end", T.StringType())]))
+    end = F.xxhash64(text).cast("string")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    read = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"'), end, F.lit('"}]')), pair, strict)
+
+    def first(found: Column) -> Column:
+        ends = (F.size(found) == 2) & (F.get(found, F.lit(1))["_end"] == end)
+        value = F.get(found, F.lit(0))
+        return F.when(ends & value.isNotNull(), F.struct(*[value[field.name].alias(field.name) for field in fields]))
+
+    return F.get(F.transform(F.array(read), first), F.lit(0))
+
+
 def accept_repeated_names(spark: SparkSession) -> None:
     """Let the session read objects that repeat a name, keeping its last value."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.contract import REPORT_COLUMNS, RESULT_FIELDS, TABLE_COLUMNS, WEEK_COLUMN
+from matchlake.contract import CONTRACT_FIELDS, REPORT_COLUMNS, RESULT_FIELDS, TABLE_COLUMNS, WEEK_COLUMN
 from matchlake.operators import flatten, matches, periods, quality, reports
 from matchlake.plans import lake as lake_io, schedule
 from matchlake.plans.landing import land_raw_days as land, landing_day_counts as day_counts
 from matchlake.plans.publishing import Lake, backfill_results as backfill, publish_lines
 from matchlake.plans.publishing import publish_weekly_results as publish_week
 from matchlake.plans.workspace import run_folder, table_name
-from matchlake.sources import payloads, raw_zone, staged
+from matchlake.sources import payloads, raw_zone, staged, typed_raw
 
 DEFAULT_START = 20240101
 DEFAULT_END = 20240331
@@ -44,10 +44,10 @@ def results_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "results_history").select(*TABLE_COLUMNS)
 
 
-def _valid_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw records that meet the contract, parsed, as often as they are listed."""
-    parsed = staged.raw_records(staged_listing(spark, folder))
-    return parsed.where(F.size(quality.contract_errors(F.col("record"), F.col("is_record"))) == 0)
+def _typed(spark: SparkSession, folder: str, valid: bool = False) -> DataFrame:
+    """Typed raw records, as often as they are listed; with ``valid`` only those that meet the contract."""
+    lines = staged.raw_line_candidates(staged_listing(spark, folder))
+    return typed_raw.typed_records(lines, ("d", "file_name", "line_no", "line"), valid)
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +61,12 @@ def _columns(spark: SparkSession, folder: str, *columns: Column) -> DataFrame:
 
 
 def _flat(spark: SparkSession, folder: str) -> DataFrame:
-    return _columns(spark, folder, *flatten.result_columns())
+    return staged.once(_typed(spark, folder), "d", "line_no", *flatten.typed_result_columns())
+
+
+def read_typed_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw record as typed columns, ready for SQL and for flattening."""
+    return staged.once(_typed(spark, folder), "d", "line_no", *CONTRACT_FIELDS)
 
 
 # ---------------------------------------------------------------------------
@@ -373,7 +378,7 @@ def league_report_limit(spark: SparkSession, folder: str, min_week: int = DEFAUL
 def league_report_from_raw(spark: SparkSession, folder: str, min_week: int = DEFAULT_WEEK,
                            league: str = "Premier Division") -> DataFrame:
     """The league report answered from staged raw lines, without a published table."""
-    rows = quality.with_week(staged.once(_valid_records(spark, folder), "d", *flatten.result_columns()))
+    rows = quality.with_week(staged.once(_typed(spark, folder, valid=True), "d", *flatten.typed_result_columns()))
     return rows.where((F.col(WEEK_COLUMN) >= min_week) & (F.col("league_name") == F.lit(league))).select(
         *REPORT_COLUMNS
     )
@@ -415,7 +420,9 @@ def gate_typed_table(spark: SparkSession, folder: str, strict: bool = False) ->
 
 def current_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Each match once, as last listed in the raw zone."""
-    return matches.current_matches(_valid_records(spark, folder).select("d", "line_no", *flatten.result_columns()))
+    return matches.current_matches(
+        _typed(spark, folder, valid=True).select("d", "line_no", *flatten.typed_result_columns())
+    )
 
 
 def league_standings(spark: SparkSession, folder: str) -> DataFrame:

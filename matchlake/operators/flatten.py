@@ -121,6 +121,33 @@ def result_columns(record: Column | str = RECORD) -> list[Column]:
     ]
 
 
+def typed_result_columns() -> list[Column]:
+    """The 21 results columns from the typed contract fields (see ``sources.typed_raw``), in published order."""
+    both = F.size("teams") >= 2
+
+    def side(name: str) -> list[Column]:
+        texts = {suffix: F.when(both, F.get("teams", F.lit(SIDE_INDEX[name]))[member]) for member, suffix in TEAM_MEMBERS}
+        return [(integer_text(text) if suffix == "_score" else text).alias(name + suffix) for suffix, text in texts.items()]
+
+    status = F.col("status.detail")
+    flag = flag_cancelled_of(status)
+    return [
+        date_prefix(F.col("date")).alias("fixture_date"),
+        lenient_int(F.replace("attnd", F.lit(","), F.lit(""))).alias("attendance"),
+        F.when(flag == 1, F.lit("N/A")).otherwise(F.col("atVs.atVsText")).alias("final_score"),
+        lenient_int(F.col("id")).alias("espn_match_id"),
+        *side("home"),
+        *side("away"),
+        F.col("tableCaption").alias("league_name"),
+        F.col("venue.fullName").alias("venue_name"),
+        lenient_int(F.col("venue.id")).alias("venue_id"),
+        F.col("venue.address.city").alias("city"),
+        F.col("venue.address.country").alias("country"),
+        status.alias("match_status"),
+        flag.alias("flag_cancelled"),
+    ]
+
+
 def match_results(records: DataFrame, keep: tuple[str, ...] = ("d", "line_no")) -> DataFrame:
     """Flatten parsed records into ``keep`` columns followed by the 21 results columns."""
     return records.select(*keep, *result_columns())

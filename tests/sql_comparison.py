@@ -19,6 +19,8 @@ def duck(folder: str):
 def _norm(value):
     if isinstance(value, float):
         return round(value, 6)
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
