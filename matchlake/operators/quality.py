@@ -182,8 +182,8 @@ class WeeklyProfile:
         present = self.profile.groupBy(WEEK_COLUMN).agg(
             *[F.max(F.col("field") == name).alias(name) for name in CONTRACT_FIELDS]
         )
-        # A week whose records have no field at all lacks every one of them.
-        weeks = self.counts.where("n_records > 0").select(WEEK_COLUMN)
+        # A week without records, or whose records have no field at all, lacks every one of them.
+        weeks = self.counts.select(WEEK_COLUMN)
         present = weeks.join(present, WEEK_COLUMN, "left").na.fill(False)
         missing = (
             present.unpivot(WEEK_COLUMN, list(CONTRACT_FIELDS), "column_name", "present")

@@ -129,15 +129,19 @@ def replay_runs(spark: SparkSession, runs: DataFrame, listing: DataFrame, lake:
 
     A run replaces its whole label or, when a gate fails, nothing. So each label ends with its last passing run, and
     only those runs' lines are flattened and written, all labels at once. Their invalid lines go to the quarantine.
+    Labels whose last passing run came with an earlier log stay as that left them.
     """
     outcomes = record_outcomes(spark, run_outcomes(runs, listing), lake.path("reports", "runs"))
     last = outcomes.where("passed").groupBy(WEEK_COLUMN).agg(F.max_by("run_id", F.struct("started_at", "run_id")).alias("run_id"))
-    standing = runs.join(last, "run_id")
-    checked = with_errors(_run_lines(standing, listing)).join(last, "run_id")
-    valid = F.size("errors") == 0
+    last = last.join(runs.select("run_id"), "run_id", "left_semi")
     labels = [r[WEEK_COLUMN] for r in last.select(WEEK_COLUMN).collect()]
-    rows = once(checked.where(valid), WEEK_COLUMN, *result_columns()).select(*RESULT_COLUMNS, WEEK_COLUMN)
-    write_weekly_parquet(rows, lake.results, weeks=labels)
-    invalid = once(checked.where(~valid), WEEK_COLUMN, "d", "file_name", "line_no", "line", "errors")
-    replace_partitions(invalid, lake.quarantined_lines, WEEK_COLUMN, labels)
-    return register_results_table(spark, table, lake.results).select(*TABLE_COLUMNS)
+    if labels:
+        checked = with_errors(_run_lines(runs.join(last, "run_id"), listing)).join(last, "run_id")
+        valid = F.size("errors") == 0
+        rows = once(checked.where(valid), WEEK_COLUMN, *result_columns()).select(*RESULT_COLUMNS, WEEK_COLUMN)
+        write_weekly_parquet(rows, lake.results, weeks=labels)
+        invalid = once(checked.where(~valid), WEEK_COLUMN, "d", "file_name", "line_no", "line", "errors")
+        replace_partitions(invalid, lake.quarantined_lines, WEEK_COLUMN, labels)
+    if path_exists(spark, lake.results):
+        register_results_table(spark, table, lake.results)
+    return published(spark, table)

@@ -16,12 +16,15 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.values import accept_repeated_names, is_json_object_text, member, parse_json
+from matchlake.functions.values import accept_repeated_names, parse_json, whole_text_json
 from matchlake.operators.periods import check_range, day_key
 
+#: Chosen pages whose keys may be broadcast; a key takes a few dozen bytes.
+BROADCAST_PAGES = 500_000
+
 PAGE_COLUMNS = ("fetch_id", "edition", "d", "fetched_at", "payload")
 
 
@@ -37,9 +40,9 @@ def choose_daily_pages(fetches: DataFrame, start=None, end=None) -> ChosenPages:
 
     The choice is made on the narrow key columns first: one aggregate per
     ``(edition, d)`` picks the latest successful ``(fetched_at, fetch_id)``.
-    Only then are the payloads joined back by ``fetch_id``; with adaptive
-    execution that join becomes a broadcast when the chosen keys turn out
-    small at run time, so large payloads are not shuffled to be compared.
+    Only then are the payloads joined back by ``fetch_id``. Up to
+    ``BROADCAST_PAGES`` chosen keys are counted and sent to every task, so
+    payloads stay where they are read; with more the join shuffles both sides.
     ``failed`` lists ``edition, d, latest_status, latest_fetched_at`` for the
     edition-days without a successful response.
     """
@@ -55,6 +58,8 @@ def choose_daily_pages(fetches: DataFrame, start=None, end=None) -> ChosenPages:
         F.max("fetched_at").alias("latest_fetched_at"),
     )
     chosen = per_key.where(F.col("chosen").isNotNull()).select(F.col("chosen.fetch_id").alias("fetch_id"))
+    if chosen.limit(BROADCAST_PAGES + 1).count() <= BROADCAST_PAGES:
+        chosen = F.broadcast(chosen)
     pages = ranged.join(chosen, "fetch_id", "left_semi").select(*PAGE_COLUMNS)
     failed = per_key.where(F.col("chosen").isNull()).select("edition", "d", "latest_status", "latest_fetched_at")
     return ChosenPages(pages, failed)
@@ -113,19 +118,22 @@ class Matches(NamedTuple):
     rejected: DataFrame
 
 
-def _page_reason(payload, parsed, events, leagues) -> F.Column:
+def _page_reason(payload: Column, is_object: Column, leagues: Column) -> Column:
     """Why a page cannot be read as leagues of matches; NULL for a usable page.
 
-    ``leagues`` is ``events`` cast to an array of arrays: NULL when ``events``
-    is not an array, and a NULL element where a league is not an array.
+    ``leagues`` is NULL when ``events`` is anything but an array of arrays. What it is instead is only looked up then.
     """
+
+    def events(kind: str) -> Column:
+        return whole_text_json(payload, f"events {kind}")["events"]
+
     return (
         F.when(payload.isNull(), F.lit("no payload"))
-        .when(parsed.isNull(), F.lit("not JSON"))
-        .when(~is_json_object_text(payload, parsed), F.lit("not a JSON object"))
-        .when(events.isNull(), F.lit("no events"))
-        .when(leagues.isNull(), F.lit("events is not an array"))
-        .when(F.exists(leagues, lambda league: league.isNull()), F.lit("a league is not an array"))
+        .when(~is_object & parse_json(payload).isNotNull() & ~payload.rlike(r"^\s*\{"), F.lit("not a JSON object"))
+        .when(~is_object, F.lit("not JSON"))
+        .when(leagues.isNull() & events("STRING").isNull(), F.lit("no events"))
+        .when(leagues.isNull() & events("ARRAY<VARIANT>").isNull(), F.lit("events is not an array"))
+        .when(leagues.isNull() | F.exists(leagues, lambda league: league.isNull()), F.lit("a league is not an array"))
     )
 
 
@@ -134,33 +142,21 @@ def page_items(pages: DataFrame) -> DataFrame:
 
     Returns ``fetch_id, edition, d, reason, league_index, match_index, item``:
     for an unusable page one row with its ``reason`` and NULL indexes; for a
-    usable page one row per match with ``item`` the match as a Variant. The
-    page is parsed once and its ``events`` cast once to an array of arrays;
-    the reason and the index-aware unnesting both read that cast, and one
+    usable page one row per match with ``item`` the match as a Variant. A page
+    is parsed where it is read, into matches at once, so it may be of any
+    size; the reason and the index-aware unnesting both read them, and one
     ``explode`` emits matches and rejected pages from the same pass.
     """
     accept_repeated_names(pages.sparkSession)
     payload = F.col("payload")
-    # Pages differ widely in size and few files may hold them all; parsing is what costs.
-    pages = pages.repartition("fetch_id")
     parsed = pages.select(
-        "fetch_id", "edition", "d", "payload", F.explode(F.array(parse_json(payload))).alias("_page")
-    )
-    events = member(F.col("_page"), "$.events")
-    cast = parsed.select(
-        "fetch_id",
-        "edition",
-        "d",
-        "payload",
-        "_page",
-        events.alias("_events"),
-        F.try_variant_get(events, "$", "array<array<variant>>").alias("_leagues"),
+        "fetch_id", "edition", "d", "payload", F.explode(F.array(whole_text_json(payload, "events ARRAY<ARRAY<VARIANT>>"))).alias("_page")
     )
-    leagues = F.col("_leagues")
-    reason = _page_reason(payload, F.col("_page"), F.col("_events"), leagues)
+    leagues = F.col("_page.events")
+    reason = _page_reason(payload, F.col("_page").isNotNull(), leagues)
     items = F.flatten(
         F.transform(
-            leagues,
+            F.col("_leagues"),
             lambda league, i: F.transform(
                 league, lambda m, j: F.struct(i.alias("league_index"), j.alias("match_index"), m.alias("item"))
             ),
@@ -175,7 +171,7 @@ def page_items(pages: DataFrame) -> DataFrame:
             F.lit(None).cast("variant").alias("item"),
         )
     )
-    with_reason = cast.select("fetch_id", "edition", "d", "_leagues", reason.alias("reason"))
+    with_reason = parsed.select("fetch_id", "edition", "d", leagues.alias("_leagues"), reason.alias("reason"))
     rows = with_reason.select(
         "fetch_id",
         "edition",

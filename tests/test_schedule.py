@@ -63,3 +63,30 @@ def test_replay_keeps_the_last_run_that_passes(spark, tmp_path):
         assert history[0]["first_passed_at"] == history[1]["started_at"] and history[4]["first_passed_at"] is None
         table = jobs.replay_publish_runs(spark, str(tmp_path), f"{tmp_path}/lake", "replayed_results")
         assert [r["weekstarting"] for r in table.collect()] == [20240103, 20240103]
+
+
+def write_log(spark, folder, runs: list[tuple], lines: list[tuple]) -> str:
+    spark.createDataFrame(runs, "run_id long, started_at timestamp, start_date date, end_date date").write.parquet(
+        f"{folder}/publish_runs.parquet"
+    )
+    spark.createDataFrame(lines, "run_id long, file_name string, line_no int, line string").write.parquet(
+        f"{folder}/run_lines.parquet"
+    )
+    return str(folder)
+
+
+def test_replay_of_a_second_log_keeps_the_weeks_of_the_first(spark, tmp_path):
+    good = json.dumps(MATCH)
+    logs = [
+        write_log(spark, tmp_path / f"log{k}", [(k, at(10 + k), dt.date(2024, 1, day), dt.date(2024, 1, day + 6))],
+                  [(k, f"d=202401{day:02}-results.json", 1, line)])
+        for k, (day, line) in enumerate([(1, good), (8, good), (1, "{")])
+    ]
+    for log, weeks in zip(logs, ([20240101], [20240101, 20240108], [20240101, 20240108]), strict=True):
+        table = jobs.replay_publish_runs(spark, log, f"{tmp_path}/lake", "two_logs_results")
+        assert sorted(row["weekstarting"] for row in table.collect()) == weeks
+
+
+def test_replay_without_a_passing_run_has_no_rows(spark, tmp_path):
+    log = write_log(spark, tmp_path, [(1, at(9), dt.date(2024, 1, 1), dt.date(2024, 1, 7))], [(1, "d=20240101-results.json", 1, "{")])
+    assert jobs.replay_publish_runs(spark, log, f"{tmp_path}/lake", "no_results").count() == 0
