@@ -19,7 +19,7 @@ from matchlake.plans.landing import land_raw_days as land, landing_day_counts as
 from matchlake.plans.publishing import Lake, backfill_results as backfill, publish_lines
 from matchlake.plans.publishing import publish_weekly_results as publish_week
 from matchlake.plans.workspace import run_folder, table_name
-from matchlake.sources import payloads, raw_zone, staged, typed_raw
+from matchlake.sources import files, payloads, raw_zone, staged, typed_raw
 
 DEFAULT_START = 20240101
 DEFAULT_END = 20240331
@@ -179,8 +179,17 @@ def infer_raw_schema(spark: SparkSession, folder: str) -> DataFrame:
     return quality.inferred_types(staged.raw_records(staged_listing(spark, folder)))
 
 
-def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quarantine_records(staged.raw_records(staged_listing(spark, folder)))
+def quarantine_records(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
+    """Write the raw lines that break the contract to the lake's quarantine, day by day, and return them."""
+    target, listing = Lake(lake or run_folder(spark, "quarantine")).path("quarantine", "raw_lines"), staged_listing(spark, folder)
+    stored = f"{run_folder(spark, 'quarantine-found')}/lines"
+    quality.quarantine_records(staged.raw_records(listing)).write.parquet(stored)
+    found = spark.read.parquet(stored)
+    days = [row["d"] for row in staged.raw_line_candidates(listing).select("d").distinct().collect()]
+    lake_io.replace_partitions(found, target, "d", days)
+    if not days:
+        return found
+    return spark.read.schema(found.schema).parquet(target).where(F.col("d").isin(days)).select(found.columns)
 
 
 def day_coverage(spark: SparkSession, folder: str, start: int = DEFAULT_START, end: int = DEFAULT_END) -> DataFrame:
@@ -248,10 +257,11 @@ def write_raw_daily(spark: SparkSession, folder: str, start: int = DEFAULT_START
     return land(spark, fetch_log(spark, folder), lake, start, end).records
 
 
-def ingest_staged_files(spark: SparkSession, folder: str) -> DataFrame:
-    target = f"{run_folder(spark, 'ingest')}/lake"
-    lake_io.write_staged_files(staged_listing(spark, folder), target)
-    return lake_io.read_staged_files(spark, target)
+def ingest_staged_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Copy every staged file to the path in ``target`` that its name maps to, and return what is there."""
+    target = target or run_folder(spark, "ingest")
+    files.write_files(staged.staged_file_paths(staged_listing(spark, folder)), target)
+    return files.read_files(spark, target)
 
 
 # ---------------------------------------------------------------------------

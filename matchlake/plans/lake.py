@@ -175,29 +175,6 @@ def scan_results_table(spark: SparkSession, name: str, from_week: int = 20240108
     )
 
 
-STAGED_FILE_DDL = "line_no INT, line STRING, path STRING"
-
-
-def write_staged_files(listing: DataFrame, target: str) -> None:
-    """Copy staged files into the lake under their mapped paths.
-
-    Each staged file ``d=20240105-results.json`` lands at path
-    ``d=20240105/results.json`` (every '-' becomes '/'). The lake keeps one
-    partition per path holding ``line_no, line``, so line positions survive,
-    gaps included; a file written again replaces its path wholly and leaves
-    every other path alone. A file listed twice is written once.
-    """
-    from matchlake.sources.staged import staged_file_paths
-
-    files = staged_file_paths(listing)
-    _writer(files.select("line_no", "line", "path"), "path", None).parquet(target)
-
-
-def read_staged_files(spark: SparkSession, target: str) -> DataFrame:
-    """``path, line_no, line`` of every file in a staged-file lake."""
-    return spark.read.schema(STAGED_FILE_DDL).parquet(target).select("path", "line_no", "line")
-
-
 # DuckDB: a results folder written from, and read back as, view results_history.
 RESULTS_HISTORY_SQL = f"select {', '.join(TABLE_COLUMNS)} from results_history"
 SCAN_RESULTS_TABLE_SQL = RESULTS_HISTORY_SQL + " where weekstarting between 20240108 and 20240122"
