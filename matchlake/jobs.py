@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.contract import CONTRACT_FIELDS, REPORT_COLUMNS, RESULT_FIELDS, TABLE_COLUMNS, WEEK_COLUMN
-from matchlake.operators import flatten, matches, periods, quality, reports
+from matchlake.operators import attendance, fetch_history, flatten, linking, matches, periods, quality, ratings, reports, table_diff
 from matchlake.plans import lake as lake_io, schedule
 from matchlake.plans.landing import land_raw_days as land, landing_day_counts as day_counts
 from matchlake.plans.publishing import Lake, backfill_results as backfill, publish_lines
@@ -257,6 +257,19 @@ def write_raw_daily(spark: SparkSession, folder: str, start: int = DEFAULT_START
     return land(spark, fetch_log(spark, folder), lake, start, end).records
 
 
+def plan_refetches(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages to ask for again: never received, unreadable, or fetched before their matches had finished."""
+    fetches = fetch_log(spark, folder)
+    items = payloads.page_items(payloads.choose_daily_pages(fetches).pages)
+    status = flatten.match_status(F.col("item"))
+    return fetch_history.pages_to_refetch(fetches, items.select("fetch_id", "reason", status))
+
+
+def audit_run_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """For each publish run, the pages that stood when it started and whether they still stand."""
+    return fetch_history.pages_at_runs(read_table(spark, folder, "publish_runs"), fetch_log(spark, folder))
+
+
 def ingest_staged_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Copy every staged file to the path in ``target`` that its name maps to, and return what is there."""
     target = target or run_folder(spark, "ingest")
@@ -356,6 +369,12 @@ def replace_weeks_in_history(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name).select(*TABLE_COLUMNS)
 
 
+def preview_republish(spark: SparkSession, folder: str) -> DataFrame:
+    """Which rows of the results table publishing the staged lines again would add or remove; nothing is written."""
+    new = quality.with_week(staged.once(_typed(spark, folder, valid=True), "d", *flatten.typed_result_columns()))
+    return table_diff.republish_changes(results_history(spark, folder), new.select(*TABLE_COLUMNS))
+
+
 def register_results_table(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{run_folder(spark, 'register')}/results"
     lake_io.write_weekly_parquet(results_history(spark, folder), target)
@@ -414,6 +433,13 @@ def repeated_match_ids(spark: SparkSession, folder: str) -> DataFrame:
     return reports.repeated_match_ids(results_history(spark, folder))
 
 
+def attendance_summary(spark: SparkSession, folder: str, summaries: str | None = None) -> DataFrame:
+    """Matches, attendance and teams by week, country and league with subtotals, from summaries kept per week."""
+    path = summaries or run_folder(spark, "attendance")
+    attendance.keep_summaries(results_history(spark, folder), path)
+    return attendance.attendance_levels(spark, path)
+
+
 def gate_typed_table(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Check columns, types and nulls of the published results; ``strict`` raises ``GateFailure`` when one fails."""
     expected = {name: kind.lower() for name, kind in RESULT_FIELDS} | {WEEK_COLUMN: "int"}
@@ -440,6 +466,17 @@ def league_standings(spark: SparkSession, folder: str) -> DataFrame:
     return matches.league_standings(current_matches(spark, folder))
 
 
+def team_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The strength of every league's teams, from their results and their opponents' strength."""
+    return ratings.team_ratings(matches.match_sides(matches.finished_matches(current_matches(spark, folder))))
+
+
+def link_unidentified_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The match that each raw record without a usable id most likely is."""
+    rows = staged.once(_typed(spark, folder, valid=True), "d", "line_no", *flatten.typed_result_columns())
+    return linking.link_matches(rows.where("espn_match_id is null"), current_matches(spark, folder))
+
+
 def page_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Matches added, removed or changed between successive fetches of the same page."""
     pages = fetch_log(spark, folder).where("http_status = 200")

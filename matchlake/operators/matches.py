@@ -35,6 +35,21 @@ def current_matches(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*match).agg(last).select("last.*")
 
 
+def finished_matches(matches: DataFrame, finished: tuple[str, ...] = FINISHED_STATUSES) -> DataFrame:
+    """Matches whose status is one of ``finished`` and whose teams and scores are known."""
+    return matches.where(F.col("match_status").isin(*finished)).dropna(
+        subset=["home_team", "away_team", "home_score", "away_score"]
+    )
+
+
+def match_sides(matches: DataFrame) -> DataFrame:
+    """Finished matches from both sides: ``league_name, team, opponent, won`` (1, 0 for a draw, or -1)."""
+    lead = F.signum(F.col("home_score") - F.col("away_score")).cast("int")
+    home = F.struct(F.col("home_team").alias("team"), F.col("away_team").alias("opponent"), lead.alias("won"))
+    away = F.struct(F.col("away_team").alias("team"), F.col("home_team").alias("opponent"), (-lead).alias("won"))
+    return matches.select("league_name", F.inline(F.array(home, away)))
+
+
 def league_standings(matches: DataFrame, finished: tuple[str, ...] = FINISHED_STATUSES) -> DataFrame:
     """Every league's table from matches that are listed once each.
 
@@ -42,9 +57,7 @@ def league_standings(matches: DataFrame, finished: tuple[str, ...] = FINISHED_ST
     scores are known: 3 points for a win, 1 for a draw. Teams are placed by
     points, goal difference and goals; full ties share a position.
     """
-    known = matches.where(F.col("match_status").isin(*finished)).dropna(
-        subset=["home_team", "away_team", "home_score", "away_score"]
-    )
+    known = finished_matches(matches, finished)
 
     def side(own: str, other: str):
         scores = F.col(f"{own}_score").alias("scored"), F.col(f"{other}_score").alias("conceded")
@@ -117,11 +130,14 @@ def page_changes(pages: DataFrame, matches: DataFrame) -> DataFrame:
     return met.where(differs).select(F.col("page").alias("fetch_id"), "edition", "d", "espn_match_id", change, *values)
 
 
+# DuckDB: the flattened valid records of view result_lines.
+VALID_MATCHES_SQL = f"select * from ({MATCH_RESULTS_SQL}) join (select d, line_no from ({VALID_RAW_RECORDS_SQL})) using (d, line_no)"
+
 # DuckDB: every match of view result_lines as last listed.
 CURRENT_MATCHES_SQL = f"""
 select d, line_no, {", ".join(RESULT_COLUMNS)} from (
     select *, row_number() over (partition by espn_match_id order by d desc, line_no desc) as rn
-    from ({MATCH_RESULTS_SQL}) join (select d, line_no from ({VALID_RAW_RECORDS_SQL})) using (d, line_no)
+    from ({VALID_MATCHES_SQL})
 ) where rn = 1 or espn_match_id is null
 """
 

@@ -15,7 +15,12 @@ Publish stream
     the log of that week's days, with copies removed, so a repeated staged
     row counts once however far apart its copies arrive.
 
-Both logs are written with dynamic partition overwrite keyed by the batch id,
+Outage stream
+    The same fetch-log rows, without their pages, are appended to a log of
+    requests. Outages are read off the whole log, so a request that arrives
+    late joins, splits or lengthens them as if it had come in time.
+
+All logs are written with dynamic partition overwrite keyed by the batch id,
 so a micro-batch that Spark replays after a failure rewrites its own log
 partition instead of adding a second copy, and the rebuild it triggers is a
 whole-partition replace. Together with the stream checkpoint this makes a stop
@@ -34,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlake.contract import TABLE_COLUMNS
+from matchlake.operators.fetch_history import outages
 from matchlake.operators.periods import as_date, check_range, day_key, mondays, week_days
 from matchlake.plans.landing import land_days, requested_days
 from matchlake.plans.lake import path_exists, write_raw_days
@@ -150,6 +156,29 @@ def publish_stream(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+REQUEST_LOG_DDL = "edition STRING, fetch_id BIGINT, fetched_at TIMESTAMP, http_status INT, d INT, batch_id BIGINT"
+
+
+def follow_requests(spark: SparkSession, fetches: DataFrame, lake: Lake, checkpoint: str | None = None,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Start keeping the requests of a streaming fetch log for :func:`outages_so_far`."""
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        _append_batch(batch.select("edition", "fetch_id", "fetched_at", "http_status", "d"), batch_id, lake.path("stream", "requests"))
+
+    writer = fetches.writeStream.foreachBatch(keep).option(
+        "checkpointLocation", _stream_checkpoint(spark, lake, "requests", checkpoint)
+    )
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def outages_so_far(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The outages of every edition in what :func:`follow_requests` has kept (see ``fetch_history.outages``)."""
+    log = lake.path("stream", "requests")
+    kept = spark.read.schema(REQUEST_LOG_DDL).parquet(log) if path_exists(spark, log) else spark.createDataFrame([], REQUEST_LOG_DDL)
+    return outages(kept)
+
+
 def _monday(d: int) -> dt.date:
     day = as_date(d)
     return day - dt.timedelta(days=day.weekday())

@@ -6,7 +6,7 @@ from collections import Counter
 
 import duckdb
 
-FEED_TABLES = ("result_lines", "day_payloads", "results_history")
+FEED_TABLES = ("result_lines", "day_payloads", "results_history", "publish_runs")
 
 
 def duck(folder: str):

@@ -6,7 +6,7 @@ import pytest
 
 from sql_comparison import assert_same_rows
 from matchlake import jobs
-from matchlake.operators import flatten, matches, periods, quality, reports
+from matchlake.operators import fetch_history, flatten, linking, matches, periods, quality, reports, table_diff
 from matchlake.plans import lake, publishing
 from matchlake.sources import payloads, raw_zone, staged
 
@@ -45,6 +45,13 @@ CASES = {
     "scan_results_table": (jobs.scan_results_table, lake.SCAN_RESULTS_TABLE_SQL),
     "league_report": (jobs.league_report, reports.LEAGUE_REPORT_SQL),
     "league_report_from_raw": (jobs.league_report_from_raw, reports.LEAGUE_REPORT_FROM_RAW_SQL),
+    "audit_run_pages": (jobs.audit_run_pages, fetch_history.PAGES_AT_RUNS_SQL),
+    "outages": (lambda spark, folder: fetch_history.outages(jobs.fetch_log(spark, folder)), fetch_history.OUTAGES_SQL),
+    "preview_republish": (jobs.preview_republish, table_diff.REPUBLISH_CHANGES_SQL),
+    "link_unidentified_matches": (
+        jobs.link_unidentified_matches,
+        linking.link_matches_sql(matches.VALID_MATCHES_SQL, matches.CURRENT_MATCHES_SQL),
+    ),
     "current_matches": (jobs.current_matches, matches.CURRENT_MATCHES_SQL),
     "league_standings": (jobs.league_standings, matches.LEAGUE_STANDINGS_SQL),
     "control_totals": (jobs.control_totals, reports.CONTROL_TOTALS_SQL),
