@@ -8,6 +8,7 @@ over ``j < i`` modulo 2**64, a substring ``[p, q)`` hashes to
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15 | 1
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
+LONG_WORD = 256
 WHITESPACE = np.zeros(256, bool)
 WHITESPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -88,9 +90,17 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word of a block, and the first word of each row."""
+    """A hash of each word of a block, and the first word of each row.
+
+    Modulo a power of two some different strings of about a thousand letters have equal polynomials whatever the base,
+    so long words get a digest of their bytes instead.
+    """
     start, end, first = words(data, offsets)
-    return mix(substring_hashes(prefix_hashes(data), start, end)), first
+    hashes = substring_hashes(prefix_hashes(data), start, end)
+    for at in np.flatnonzero(end - start >= LONG_WORD).tolist():
+        word = data[start[at] : end[at]].tobytes()
+        hashes[at] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+    return mix(hashes), first
 
 
 def shingle_hashes(data: np.ndarray, offsets: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:

@@ -56,3 +56,13 @@ def test_backward_search_finds_the_earliest_document():
 def test_empty_tables(no_docs):
     assert remove_repeated(no_docs).count() == 0
     assert remove_seen(no_docs).count() == 0
+
+
+def test_long_words_that_differ_are_told_apart(spark):
+    # Two strings of 1,024 letters whose polynomials are equal modulo 2**64 for every base.
+    bits = [bin(k).count("1") % 2 for k in range(1024)]
+    one, other = ("".join("ab"[bit ^ flip] for bit in bits) for flip in (0, 1))
+    rest = " ".join(f"v{k}" for k in range(12))
+    docs = spark.createDataFrame([(1, f"{one} {rest}"), (2, f"{other} {rest}"), (3, f"{one} {rest}")], "doc_id long, text string")
+    removed = {row["doc_id"]: row["n_removed"] for row in remove_seen(docs).collect()}
+    assert removed == {1: 0, 2: 0, 3: 13}
