@@ -23,8 +23,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near copies, that with the smallest ``doc_id``. Repeated rows count as one."""
     gone = near_copies.near_copy_classes(docs, keyed=True).where("not kept").select("doc_id", "text_key")
-    rest = docs.withColumn("text_key", near_copies.text_key()).join(gone, ["doc_id", "text_key"], "left_anti")
-    return rest.select(docs.columns).dropDuplicates(["doc_id", "text"])
+    rows = docs.select("doc_id", near_copies.text_key(), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return rows.join(gone, ["doc_id", "text_key"], "left_anti").select("row.*").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
