@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from matchlake.llm.passages import LAST, Runs, Units, find_runs, identified, write_strings
-from matchlake.llm.text_arrays import BASE, mix, prefix_hashes, substring_hashes, words
+from matchlake.llm.text_arrays import BASE, hashes_between, mix, words
 from matchlake.plans.workspace import run_folder
 
 WINDOW = 13
@@ -101,7 +101,7 @@ class PassageIndex:
 def word_runs(data: np.ndarray, offsets: np.ndarray, window: int = WINDOW) -> tuple[Units, Runs]:
     """The words of a block and the runs of its windows of ``window`` words."""
     start, end, first = words(data, offsets)
-    hashes = mix(substring_hashes(prefix_hashes(data), start, end))
+    hashes = hashes_between(data, start, end)
     anchors = np.zeros(max(0, len(hashes) - ANCHOR + 1), np.uint64)
     for k in range(ANCHOR):
         anchors = mix(anchors * np.uint64(BASE) + hashes[k : k + len(anchors)])

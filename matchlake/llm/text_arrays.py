@@ -89,18 +89,23 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return start, end, np.searchsorted(start, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word of a block, and the first word of each row.
+def hashes_between(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each word ``[start, end)``.
 
     Modulo a power of two some different strings of about a thousand letters have equal polynomials whatever the base,
     so long words get a digest of their bytes instead.
     """
-    start, end, first = words(data, offsets)
     hashes = substring_hashes(prefix_hashes(data), start, end)
     for at in np.flatnonzero(end - start >= LONG_WORD).tolist():
         word = data[start[at] : end[at]].tobytes()
         hashes[at] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-    return mix(hashes), first
+    return mix(hashes)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of a block, and the first word of each row."""
+    start, end, first = words(data, offsets)
+    return hashes_between(data, start, end), first
 
 
 def shingle_hashes(data: np.ndarray, offsets: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
