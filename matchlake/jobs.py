@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.contract import CONTRACT_FIELDS, REPORT_COLUMNS, RESULT_FIELDS, TABLE_COLUMNS, WEEK_COLUMN
-from matchlake.operators import attendance, fetch_history, flatten, linking, matches, periods, quality, ratings, reports, table_diff
+from matchlake.operators import attendance, fetch_history, flatten, forecasts, linking, matches, periods, quality, ratings, reports, table_diff
 from matchlake.plans import lake as lake_io, schedule
 from matchlake.plans.landing import land_raw_days as land, landing_day_counts as day_counts
 from matchlake.plans.publishing import Lake, backfill_results as backfill, publish_lines
@@ -24,6 +24,7 @@ from matchlake.sources import files, payloads, raw_zone, staged, typed_raw
 DEFAULT_START = 20240101
 DEFAULT_END = 20240331
 DEFAULT_WEEK = 20240108
+DEFAULT_SPLIT = 20240304
 RESULTS_TABLE = "football_results"
 
 
@@ -471,6 +472,13 @@ def team_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.team_ratings(matches.match_sides(matches.finished_matches(current_matches(spark, folder))))
 
 
+def forecast_results(spark: SparkSession, folder: str, split: int = DEFAULT_SPLIT) -> DataFrame:
+    """How likely each outcome of the matches from day ``split`` on is, learnt from the finished ones before it."""
+    stored = run_folder(spark, "matches")
+    current_matches(spark, folder).write.parquet(stored)
+    return forecasts.forecast_results(spark.read.parquet(stored), periods.as_date(split))
+
+
 def link_unidentified_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The match that each raw record without a usable id most likely is."""
     rows = staged.once(_typed(spark, folder, valid=True), "d", "line_no", *flatten.typed_result_columns())
