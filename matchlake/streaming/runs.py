@@ -1,12 +1,12 @@
 """Stream runs that keep the lake equal to the batch jobs while rows arrive.
 
 Landing stream
-    Fetch-log rows (``day_payloads``) arrive in any order and split. Each
-    micro-batch is appended to a fetch log in the lake partitioned by
-    ``(d, batch_id)``; the request days the batch touched are then landed
-    again from the whole log of those days. A later response that supersedes
-    an earlier page thus replaces that page's records, and an older response
-    that arrives late changes nothing.
+    Fetch-log rows (``day_payloads``) arrive in any order and split. A log in
+    the lake, partitioned by ``(d, batch_id)``, keeps the responses that have
+    stood for an edition and day. Of each micro-batch only those that
+    supersede what stands are added to it, and only their request days are
+    landed again. A failed retry or an older response that arrives late is
+    neither kept nor makes any day be written.
 
 Publish stream
     Staged lines (``result_lines``) arrive in any order, late lines included.
@@ -65,6 +65,18 @@ def _append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
+def _superseding(batch: DataFrame, log: DataFrame) -> DataFrame:
+    """The rows of ``batch`` that stand for their edition and day instead of what ``log`` has, payloads unread there.
+
+    The latest success stands, and the latest failure while there is none.
+    """
+    order = F.struct(F.col("http_status").eqNullSafe(200).alias("ok"), "fetched_at", "fetch_id")
+    latest = batch.groupBy("edition", "d").agg(F.max(order).alias("latest"))
+    standing = log.groupBy("edition", "d").agg(F.max(order).alias("standing"))
+    new = latest.join(standing, ["edition", "d"], "left").where("standing is null or latest > standing")
+    return batch.join(new.select("latest.fetch_id"), "fetch_id", "left_semi")
+
+
 def _days_in(batch: DataFrame) -> list[int]:
     # One row per request day of the batch: bounded by the calendar, not the data.
     return sorted(r["d"] for r in batch.select("d").distinct().collect())
@@ -102,11 +114,15 @@ def land_stream(
         ranged = batch.where(F.col("d").between(lo, hi)).select(
             "fetch_id", "edition", "url", "fetched_at", "http_status", "payload", "d"
         )
-        _append_batch(ranged, batch_id, lake.path("stream", "fetch_log"))
-        touched = _days_in(ranged)
+        log_path, of_batch = lake.path("stream", "fetch_log"), F.col("batch_id") == batch_id
+        if path_exists(spark, log_path):
+            # Without the batch's own rows, so that a batch carried out again chooses as it did before.
+            ranged = _superseding(ranged, spark.read.schema(FETCH_LOG_DDL).parquet(log_path).where(~of_batch))
+        _append_batch(ranged, batch_id, log_path)
+        log = spark.read.schema(FETCH_LOG_DDL).parquet(log_path)
+        touched = _days_in(log.where(of_batch))
         if not touched:
             return
-        log = spark.read.schema(FETCH_LOG_DDL).parquet(lake.path("stream", "fetch_log"))
         land_days(spark, log.where(F.col("d").isin(touched)).drop("batch_id"), lake, touched)
 
     writer = fetches.writeStream.foreachBatch(land_batch).option(

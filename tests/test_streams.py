@@ -6,10 +6,11 @@ import datetime as dt
 import json
 from collections import Counter
 
-from matchlake.plans.landing import landed_outputs
+from matchlake.plans.landing import land_days, landed_outputs
 from matchlake.plans.publishing import Lake, backfill_results
 from matchlake.plans.workspace import run_folder, table_name
 from matchlake.sources.staged import raw_lines
+from matchlake.streaming import runs
 from matchlake.streaming.runs import await_stream, land_stream, publish_stream, results_of
 
 FETCH_DDL = (
@@ -70,6 +71,26 @@ def test_landing_stream_keeps_only_the_latest_page(spark):
     assert landed_ids(spark, lake) == Counter({"c1": 1})
 
 
+def test_landing_stream_writes_a_day_only_when_another_page_stands(spark, monkeypatch):
+    folder = run_folder(spark, "test-stream-choices")
+    lake, source, landed = Lake(f"{folder}/lake"), f"{folder}/source", []
+
+    def land(spark, fetches, lake, days):
+        landed.append((days, sorted(r["fetch_id"] for r in fetches.select("fetch_id").collect())))
+        land_days(spark, fetches, lake, days)
+
+    monkeypatch.setattr(runs, "land_days", land)
+    # A failure, a page, then what changes nothing (a failed retry, an older page, the page once more), and a newer page.
+    arriving = [[fetch(1, 8, [], 503)], [fetch(4, 12, ["b"])], [fetch(5, 13, [], 503), fetch(3, 10, ["a"]), fetch(4, 12, ["b"])],
+                [fetch(6, 14, ["c"])]]
+    for rows in arriving:
+        spark.createDataFrame(rows, FETCH_DDL).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(FETCH_DDL).parquet(source)
+        await_stream(land_stream(spark, stream, lake, 20240101, 20240103))
+    assert landed == [([20240102], ids) for ids in ([1], [1, 4], [1, 4, 6])]
+    assert landed_ids(spark, lake) == Counter({"c": 1})
+
+
 def test_publish_stream_counts_copies_once_and_equals_backfill(spark):
     folder = run_folder(spark, "test-stream-publish")
     lake, source = Lake(f"{folder}/lake"), f"{folder}/source"
