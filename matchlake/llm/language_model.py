@@ -19,11 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from matchlake.llm.text_arrays import byte_blocks, mix, word_hashes
+from matchlake.plans.workspace import run_folder
 
 #: Text that one task holds at a time; more texts make more chunks.
 CHUNK_BYTES = 1 << 23
 #: Chunks whose keys, if all differ, are added up in one place.
 RANGE_CHUNKS = 2
+#: Packets that a chunk sends, and chunks in a team.
+FAN_OUT = 2048
 PAIR_SHARE = 0.7
 #: Added to the count of every word, so that no word is impossible.
 UNSEEN = 0.01
@@ -74,13 +77,82 @@ def unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
     return rows
 
 
+PACKED = "range int, chunk int, keys binary, " + ", ".join(f"{c} binary" for c in COUNTS)
+SUMMED = "chunk int, range int, words long, " + ", ".join(f"{c} binary, all_{c} long" for c in COUNTS)
+
+
+def packets(chunk: int, first: int, bounds: np.ndarray, keys: np.ndarray, counts: list[np.ndarray]) -> pa.Table:
+    """One row for each range, from ``first`` on, with its part of the ascending ``keys`` and of their ``COUNTS``."""
+    cuts, ranges = np.searchsorted(keys, bounds), len(bounds) + 1
+    columns = {"range": np.arange(first, first + ranges, dtype=np.int32), "chunk": np.full(ranges, chunk, np.int32)}
+    columns["keys"] = [pack(np.diff(k, prepend=np.uint64(0))) for k in np.split(keys, cuts)]
+    return pa.table(columns | {name: [pack(n) for n in np.split(c, cuts)] for name, c in zip(COUNTS, counts, strict=True)})
+
+
+def merge(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys of all packets in ascending order, the place of each packet's keys there, and the packets' ends."""
+    keys = [np.cumsum(k.view(np.uint64), dtype=np.uint64) for k in unpack(table["keys"])]
+    return *np.unique(np.concatenate(keys), return_inverse=True), np.cumsum([len(k) for k in keys])[:-1]
+
+
+def sum_counts(table: pa.Table, at: np.ndarray, size: int) -> list[np.ndarray]:
+    """Each of the ``COUNTS`` of merged packets, added up by key."""
+    return [np.bincount(at, np.concatenate(unpack(table[name])), size).astype(np.int64) for name in COUNTS]
+
+
+def add_up(table: pa.Table) -> pa.Table:
+    """The packets of a range with the sums over all of them, and what the range adds to the sizes of the models."""
+    found, at, cuts = merge(table)
+    word = found % np.uint64(2) == 1
+    columns = {"chunk": table["chunk"], "range": table["range"], "words": np.full(len(table), word.sum(), np.int64)}
+    for name, sums in zip(COUNTS, sum_counts(table, at, len(found)), strict=True):
+        columns[name] = [pack(n) for n in np.split(sums[at], cuts)]
+        columns[f"all_{name}"] = np.full(len(table), sums[word].sum(), np.int64)
+    return pa.table(columns)
+
+
+def add_up_in_teams(own: DataFrame, parts: int, width: int) -> DataFrame:
+    """What :func:`add_up` gives for the packets ``own``, each of whose ranges is cut into ``parts`` of ``width`` keys.
+
+    Each team adds up the packets of its chunks for a range and sends one on to each part of it; the sums come back
+    the same way. So packets grow in proportion to the chunks.
+    """
+    spark, path = own.sparkSession, f"{run_folder(own.sparkSession, 'word-counts')}/packets"
+    own.write.parquet(path)
+    team = F.floor(F.col("chunk") / FAN_OUT).cast("int")
+    own = spark.read.schema(PACKED).parquet(path).withColumn("team", team)
+
+    def gather(table: pa.Table) -> pa.Table:
+        found, at, _ = merge(table)
+        first = table["range"][0].as_py() * parts
+        bounds = np.array([k * width for k in range(first + 1, first + parts)], np.uint64)
+        return packets(table["team"][0].as_py(), first, bounds, found, sum_counts(table, at, len(found)))
+
+    def hand_back(table: pa.Table, sums: pa.Table) -> pa.Table:
+        _, at, cuts = merge(table)
+        sums, columns = sums.sort_by("range"), {"chunk": table["chunk"], "range": table["range"]}
+        for name in ("words", *(f"all_{c}" for c in COUNTS)):
+            columns[name] = np.full(len(table), pc.sum(sums[name]).as_py(), np.int64)
+        for name in COUNTS:
+            columns[name] = [pack(n) for n in np.split(np.concatenate(unpack(sums[name]))[at], cuts)]
+        return pa.table(columns).select(order)
+
+    order = ["chunk", "range", "words", *(f"{a}{c}" for c in COUNTS for a in ("", "all_"))]
+    sums = own.groupBy("range", "team").applyInArrow(gather, PACKED).groupBy("range").applyInArrow(add_up, SUMMED)
+    whole = F.floor(F.col("range") / parts).cast("int").alias("whole")
+    return own.groupBy("range", "team").cogroup(sums.groupBy(whole, "chunk")).applyInArrow(hand_back, SUMMED)
+
+
 def count_keys(texts: DataFrame, ranges: int) -> DataFrame:
     """For each chunk and range of keys, the ``COUNTS`` over all texts of the chunk's keys in ascending order.
 
     Each row also has what its range adds to the sizes of the models: ``words`` (different ones) and the sum of each
     count over words, as ``all_n`` and so on.
     """
-    bounds = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // max(ranges, 2))
+    parts = -(-ranges // FAN_OUT)
+    ranges = -(-ranges // parts)
+    width = (1 << 64) // max(ranges * parts, 2)
+    bounds = np.array([k * parts * width for k in range(1, ranges)], np.uint64)
 
     def count(table: pa.Table) -> pa.Table:
         docs, target = chunk_texts(table)
@@ -88,29 +160,11 @@ def count_keys(texts: DataFrame, ranges: int) -> DataFrame:
         found, at = np.unique(keys.ravel(), return_inverse=True)
         wanted, last = np.repeat(target, sizes), (np.cumsum(sizes) - 1)[sizes > 0]
         places = at, at[last], at[np.tile(wanted, 2)], at[last[wanted[last]]]
-        cuts = np.searchsorted(found, bounds)
-        columns = {"range": np.arange(ranges, dtype=np.int32), "chunk": np.full(ranges, table["chunk"][0].as_py(), np.int32)}
-        columns["keys"] = [pack(np.diff(k, prepend=np.uint64(0))) for k in np.split(found, cuts)]
-        for name, place in zip(COUNTS, places, strict=True):
-            columns[name] = [pack(n) for n in np.split(np.bincount(place, minlength=len(found)), cuts)]
-        return pa.table(columns)
-
-    def add_up(table: pa.Table) -> pa.Table:
-        keys = [np.cumsum(k.view(np.uint64), dtype=np.uint64) for k in unpack(table["keys"])]
-        cuts = np.cumsum([len(k) for k in keys])[:-1]
-        found, at = np.unique(np.concatenate(keys), return_inverse=True)
-        word = found % np.uint64(2) == 1
-        columns = {"chunk": table["chunk"], "range": table["range"], "words": np.full(len(table), word.sum(), np.int64)}
-        for name in COUNTS:
-            sums = np.bincount(at, np.concatenate(unpack(table[name])), len(found)).astype(np.int64)
-            columns[name] = [pack(n) for n in np.split(sums[at], cuts)]
-            columns[f"all_{name}"] = np.full(len(table), sums[word].sum(), np.int64)
-        return pa.table(columns)
-
-    packed = ", ".join(f"{c} binary" for c in COUNTS)
-    own = texts.groupBy("chunk").applyInArrow(count, f"range int, chunk int, keys binary, {packed}")
-    sums = ", ".join(f"{c} binary, all_{c} long" for c in COUNTS)
-    return own.groupBy("range").applyInArrow(add_up, f"chunk int, range int, words long, {sums}")
+        counts = [np.bincount(place, minlength=len(found)) for place in places]
+        return packets(table["chunk"][0].as_py(), 0, bounds, found, counts)
+
+    own = texts.groupBy("chunk").applyInArrow(count, PACKED)
+    return own.groupBy("range").applyInArrow(add_up, SUMMED) if parts == 1 else add_up_in_teams(own, parts, width)
 
 
 def own_counts(row: np.ndarray, key: np.ndarray) -> np.ndarray:

@@ -159,8 +159,11 @@ def verified(pairs: DataFrame, stored: DataFrame, least: float) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(alike, "a long, b long")
 
 
-def overlaps(rows: list[np.ndarray]) -> np.ndarray:
-    """How many shingles each two bags have in common, as products of rows of marks for shingles that several have."""
+def overlaps(rows: list[np.ndarray], first: int | None = None) -> np.ndarray:
+    """How many shingles the ``first`` bags (default: all) have in common with each bag.
+
+    These are products of rows of marks for shingles that several bags have.
+    """
     flat, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     nth = np.concatenate([np.arange(len(r)) - np.searchsorted(r, r) for r in rows]).astype(np.uint64)
     _, feature, n = np.unique(mix(flat + nth * np.uint64(BASE)), return_inverse=True, return_counts=True)
@@ -168,31 +171,46 @@ def overlaps(rows: list[np.ndarray]) -> np.ndarray:
     row, feature = row[n[feature] > 1], number[feature[n[feature] > 1]]
     order = np.argsort(feature, kind="stable")
     row, feature = row[order], feature[order]
-    total = np.zeros((len(rows), len(rows)), np.float32)
+    total = np.zeros((len(rows[:first]), len(rows)), np.float32)
     for low in range(0, int(feature.max(initial=-1)) + 1, 4096):
         a, b = np.searchsorted(feature, [low, low + 4096])
         marks = np.zeros((len(rows), 4096), np.float32)
         marks[row[a:b], feature[a:b] - low] = 1
-        total += marks @ marks.T
+        total += marks[:first] @ marks.T
     return total
 
 
+def placed_texts(members: DataFrame) -> DataFrame:
+    """Where texts of a bucket meet those of other classes: ``id, place, settled``. ``members``: ``bucket, id, class``.
+
+    The texts of a bucket's largest class are ``settled`` and needn't meet each other. They and the rest are cut into
+    blocks of ids; each block of the rest meets every other block in a place of its own.
+    """
+    sizes = members.groupBy("bucket", "class").agg(F.count("*").alias("n"))
+    main, rest = F.max_by("class", F.struct("n", "class")).alias("main"), F.sum("n") - F.max("n")
+    blocks, rest = (F.ceil(n / BLOCK_TEXTS).cast("int") for n in (F.max("n"), rest))
+    sized = members.join(sizes.groupBy("bucket").agg(main, blocks.alias("blocks"), rest.alias("rest")), "bucket")
+    settled, rest = F.col("class") == F.col("main"), F.col("rest")
+    own = F.when(settled, rest + F.pmod(F.xxhash64("id"), "blocks")).otherwise(F.pmod(F.xxhash64("id"), rest)).cast("int")
+    sized = sized.select("bucket", "id", settled.alias("settled"), own.alias("own"), "blocks", "rest")
+    others = F.sequence(F.lit(0), F.when(F.col("settled"), rest).otherwise(rest + F.col("blocks")) - 1)
+    met = F.explode(F.filter(others, lambda k: k != F.col("own"))).alias("other")
+    place = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("place")
+    return sized.select("bucket", "id", "settled", "own", met).select("id", place, "settled")
+
+
 def linked_blocks(members: DataFrame, stored: DataFrame, least: float) -> DataFrame:
-    """Links ``a, b`` within buckets that hold different classes. ``members``: ``bucket, n`` (its size), ``id``.
+    """Links ``a, b`` between different classes of a bucket. ``members``: ``bucket, id, class``.
 
-    A large bucket is cut into blocks of ids, and every two of them are compared in one place, so that bags move
-    instead of pairs. Of the links there, as many are returned as hold the texts together.
+    Bags move to where they are compared instead of pairs. Of the links there, as many are returned as hold the texts
+    together.
     """
-    blocks = F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    with_each = F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.struct(F.least(own, k), F.greatest(own, k)))
-    placed = members.select("id", F.explode(with_each).alias("blocks"), "bucket")
-    place = F.xxhash64("bucket", "blocks").alias("place")
-    placed = placed.select("id", place)
+    placed = placed_texts(members)
     shard = F.pmod("place", F.lit(placed.count() // SHARD_TEXTS + 1)).alias("shard")
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("place")
+        table = table.sort_by([("place", "ascending"), ("settled", "ascending")])
+        settled = table["settled"].to_numpy()
         ids, places = table["id"].to_numpy(), table["place"].to_numpy()
         rows = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["bag"]]
         bounds = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1], [True]]))
@@ -201,8 +219,10 @@ def linked_blocks(members: DataFrame, stored: DataFrame, least: float) -> DataFr
             if b - a == 2:
                 found += [(ids[a], ids[a + 1])] * (likeness(rows[a], rows[a + 1]) >= least)
             elif b - a > 2:
-                common, sizes = overlaps(rows[a:b]), np.array([len(r) for r in rows[a:b]])
-                links = common / np.maximum(sizes[:, None] + sizes - common, 1) >= least
+                sizes, first = np.array([len(r) for r in rows[a:b]]), int((~settled[a:b]).sum())
+                common, links = overlaps(rows[a:b], first), np.zeros((b - a, b - a), bool)
+                links[:first] = common / np.maximum(sizes[:first, None] + sizes - common, 1) >= least
+                links |= links.T
                 np.fill_diagonal(links, False)
                 unseen = set(range(b - a))
                 while unseen:
@@ -227,7 +247,7 @@ def near_copy_classes(docs: DataFrame, least: float = LIKENESS, keyed: bool = Fa
     each by its own text; with ``keyed``, the column ``text_key`` tells them apart.
 
     Every bucket first compares its most central text with the rest, which settles groups of copies in one step per
-    text; buckets that then still hold different classes are compared in full, block by block.
+    text; in buckets that then still hold different classes, all but the largest are compared with every other text.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "near-copies")
     write_signatures(docs, f"{folder}/signatures")
@@ -257,7 +277,7 @@ def near_copy_classes(docs: DataFrame, least: float = LIKENESS, keyed: bool = Fa
     stars = components(spark.read.parquet(f"{folder}/stars"))
     members = members.join(stars, "id", "left").withColumn("class", F.coalesce("component", "id"))
     mixed = members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"))
-    mixed = members.select("bucket", "id").join(mixed.where("low < high and n > 2").select("bucket", "n"), "bucket")
+    mixed = members.select("bucket", "id", "class").join(mixed.where("low < high and n > 2"), "bucket", "left_semi")
     linked_blocks(mixed, stored, least).write.parquet(f"{folder}/rest")
     classes = components(stars.toDF("a", "b").union(spark.read.parquet(f"{folder}/rest")))
 

@@ -2,7 +2,10 @@ from __future__ import annotations
 
 import math
 import os
+import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from matchlake.llm import language_model, mixing, quality
@@ -54,6 +57,43 @@ def test_losses_follow_exact_counts_of_a_large_vocabulary(spark, monkeypatch):
         assert abs(row["target_loss"] - loss(others, size // 2) - first) < 1e-3
 
 
+def plain_losses(texts: dict[int, str], targets: set[int]) -> dict[int, tuple[float, float]]:
+    """Mean losses of each text under both models, counted word by word without the text itself."""
+    size, found = len({w for t in texts.values() for w in t.split()}), {}
+    for k, text in texts.items():
+        words, means = text.split(), []
+        for chosen in (targets, set(texts)):
+            others = [texts[j].split() for j in chosen if j != k]
+            word = Counter(w for t in others for w in t)
+            before = Counter(w for t in others for w in [None, *t][: len(t)])
+            pair = Counter(p for t in others for p in zip([None, *t], t))
+            total = 0.0
+            for p, w in zip([None, *words], words):
+                # A text's own words are out of its counts but stay in the number of all words.
+                tokens = sum(len(texts[j].split()) for j in chosen)
+                alone = (word[w] + language_model.UNSEEN) / (tokens + language_model.UNSEEN * size)
+                share = language_model.PAIR_SHARE
+                total -= math.log(share * pair[p, w] / max(before[p], 1) + (1 - share) * alone)
+            means.append(total / max(len(words), 1))
+        found[k] = tuple(means)
+    return found
+
+
+@pytest.mark.parametrize("fan_out", [2048, 3])
+def test_losses_match_a_plain_count(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 400)
+    monkeypatch.setattr(language_model, "FAN_OUT", fan_out)
+    rng = random.Random(2)
+    texts = {k: " ".join(f"v{rng.randrange(30)}" for _ in range(rng.randrange(60))) for k in range(60)}
+    targets = set(range(0, 60, 3))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    scored = language_model.score(docs, spark.createDataFrame([(k,) for k in targets], "doc_id long")).collect()
+    want = plain_losses(texts, targets)
+    assert len(scored) == 60
+    for row in scored:
+        assert (row["target_loss"], row["background_loss"]) == pytest.approx(want[row["doc_id"]], abs=1e-9)
+
+
 def test_every_prefix_of_the_mix_is_within_a_block_of_its_weights(spark):
     rows = [(k, "abc"[(k % 7 > 2) + (k % 7 > 5)]) for k in range(2100)]
     docs = spark.createDataFrame(rows, "doc_id long, source string")

@@ -1,10 +1,22 @@
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pyarrow as pa
 
+from matchlake.llm import near_copies
 from matchlake.llm.fingerprints import compare_with_edited, containment, from_text, merge, resemblance, text_sketches
-from matchlake.llm.near_copies import bags, likeness, likely_needed, near_copy_classes, overlaps, signatures
+from matchlake.llm.near_copies import (
+    bags,
+    likeness,
+    likely_needed,
+    linked_blocks,
+    near_copy_classes,
+    overlaps,
+    placed_texts,
+    signatures,
+)
 from matchlake.llm.similar_vectors import link_vectors
 
 
@@ -23,6 +35,42 @@ def test_each_text_of_a_shared_id_finds_its_near_copies(spark):
     assert sorted(map(tuple, found)) == [(3, 3, True), (5, 5, True), (5, 5, True), (7, 5, False), (8, 5, False)]
 
 
+def test_an_odd_text_in_a_large_bucket_meets_each_other_text_once(spark):
+    members = spark.range(5001).selectExpr("1L as bucket", "id", "if(id = 7, 7L, 0L) as class")
+    places = {}
+    for row in placed_texts(members).collect():
+        places.setdefault(row["place"], []).append(row["settled"])
+    assert sum(p.count(False) * len(p) for p in places.values()) < 5100
+    assert sum(p.count(True) for p in places.values()) == 5000
+
+
+def test_links_between_classes_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 4)
+    # Made-up texts: variants of four originals. The given classes put some near copies apart.
+    rng, texts = random.Random(5), []
+    for k in range(40):
+        words = [f"{k % 4}w{j}" for j in range(60)]
+        for _ in range(rng.randrange(3)):
+            words[rng.randrange(60)] = "other"
+        texts.append(" ".join(words))
+    found = list(bags(pa.array(texts)))
+    given = [0 if k % 4 == 0 and k < 30 else k for k in range(40)]
+    members = spark.createDataFrame([(1, k, c) for k, c in enumerate(given)], "bucket long, id long, class long")
+    stored = spark.createDataFrame([(k, bag.tobytes()) for k, bag in enumerate(found)], "id long, bag binary")
+    alike = {(a, b) for a in range(40) for b in range(40) if a != b and likeness(found[a], found[b]) >= 0.8}
+    links = {(r["a"], r["b"]) for r in linked_blocks(members, stored, 0.8).collect()}
+
+    def classes(pairs):
+        named = list(range(40))
+        for _ in range(40):
+            for a, b in pairs:
+                named[a] = named[b] = min(named[a], named[b])
+        return named
+
+    same = {(a, b) for a in range(40) for b in range(40) if given[a] == given[b]}
+    assert links <= alike and classes(links | same) == classes(alike | same) != classes(same)
+
+
 def test_marks_lose_no_needed_text(spark):
     texts, needed = spark.range(-500, 20000), spark.range(-500, 20000, 7)
     passed = {r["id"] for r in likely_needed(texts, needed).collect()}
