@@ -6,8 +6,10 @@ one anchor form a run. A window can only repeat if its anchor's hash does, and
 all windows that repeat it lie in runs with that hash.
 
 Runs travel as packed arrays of a few numbers. Those that are equal as a whole
-are settled by these alone; text is cut out only where runs share an anchor but
-differ around it, once for each different run.
+are settled by these alone; text is cut out only where runs differ but may share
+a window, once for each different run. Short strings recur by chance, the more so
+the more text there is; so runs must share a piece nearly as long as a window, not
+just the anchor.
 """
 
 from __future__ import annotations
@@ -20,13 +22,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from matchlake.llm.text_arrays import BASE, BASE_INVERSE, byte_blocks, powers
+from matchlake.llm.text_arrays import BASE, byte_blocks, mix, powers, substring_hashes
+from matchlake.plans.workspace import shuffles_removed
 
 #: Anchors in more different runs than this have their windows dealt to all tasks, each by its own digest.
 COMMON = 1000
 #: Stands for a missing ``doc_id``: no document is later.
 LAST = (1 << 63) - 1
-ENTRY = np.dtype([("key", "<u4"), ("mark", "<u8"), ("doc", "<i8"), ("tag", "<i4"), ("number", "<u4")])
+#: Windows with one anchor are told apart by where it lies in them, in so many ranges.
+PIECES = 4
+ENTRY = np.dtype(
+    [("key", "<u4"), ("mark", "<u8"), ("doc", "<i8"), ("tag", "<i4"), ("number", "<u4"), ("pieces", "<u2", (PIECES,))]
+)
+#: About as many bytes are hashed at once; each takes over a hundred more meanwhile.
+BLOCK = 1 << 19
 REPEATS, CUT, SPREAD = 1, 2, 4
 
 
@@ -47,7 +56,11 @@ class Units:
 
 @dataclass
 class Runs:
-    """Runs of a block in order: text, anchor hash, hash of the whole run, and its anchor and windows in the text."""
+    """Runs of a block in order: text, anchor hash, hash of the whole run, and its anchor and windows in the text.
+
+    ``pieces`` has short hashes of what all windows with the anchor in one range of places have in common (0: no such
+    window). Runs that share a window share one of them.
+    """
 
     row: np.ndarray
     key: np.ndarray
@@ -55,6 +68,7 @@ class Runs:
     anchor: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    pieces: np.ndarray
 
     @property
     def number(self) -> np.ndarray:
@@ -67,7 +81,7 @@ def find_runs(units: Units, window: int, anchor: int) -> Runs:
     span, sizes = window - anchor + 1, np.diff(units.first)
     windows = np.maximum(sizes - window + 1, 0)
     if not windows.any():
-        return Runs(*(np.zeros(0, np.int64) for _ in range(6)))
+        return Runs(*(np.zeros(0, np.int64) for _ in range(6)), np.zeros((0, PIECES), np.uint16))
     # The upper half of a hash decides, the position in the lower half breaks ties and says which one it was.
     least = units.anchors & np.uint64(0xFFFFFFFF00000000) | np.arange(len(units.anchors), dtype=np.uint64)
     width = 1
@@ -82,9 +96,36 @@ def find_runs(units: Units, window: int, anchor: int) -> Runs:
     low, high = at[starts], at[np.append(starts[1:], len(at)) - 1]
     row, chosen = row[starts], chosen[starts]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(units.codes * powers(BASE, len(units.codes)), dtype=np.uint64)])
-    mark = (sums[high + window] - sums[low]) * powers(BASE_INVERSE, len(sums))[low]
+    mark = substring_hashes(sums, low, high + window)
+    pieces, step = np.zeros((len(row), PIECES), np.uint16), -(-span // PIECES)
+    for k, least_before in enumerate(range(0, span, step)):
+        most_before = min(least_before + step, span) - 1
+        held = np.flatnonzero((chosen - high <= most_before) & (chosen - low >= least_before))
+        piece = substring_hashes(sums, chosen[held] - least_before, chosen[held] - most_before + window)
+        pieces[held, k] = mix(piece) % np.uint64(0xFFFF) + np.uint64(1)
     begin = units.first[row]
-    return Runs(row, units.anchors[chosen], mark, chosen - begin, low - begin, high - begin)
+    return Runs(row, units.anchors[chosen], mark, chosen - begin, low - begin, high - begin, pieces)
+
+
+def by_byte(entries: np.ndarray) -> bytes:
+    """Entries with all their first bytes first, then all second ones: the many zeros then compress well."""
+    return entries.view(np.uint8).reshape(len(entries), ENTRY.itemsize).T.tobytes()
+
+
+def from_bytes(packed: pa.Scalar) -> np.ndarray:
+    """The entries that :func:`by_byte` packed."""
+    data = np.frombuffer(packed.as_buffer(), np.uint8).reshape(ENTRY.itemsize, -1)
+    return np.ascontiguousarray(data.T).view(ENTRY).ravel()
+
+
+def may_share(key: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """Whether each of some different runs has a piece in common with another one of its anchor."""
+    alike = np.zeros(len(key), bool)
+    for k in range(PIECES):
+        held = np.flatnonzero(pieces[:, k])
+        _, same, n = np.unique(key[held] << 16 | pieces[held, k], return_inverse=True, return_counts=True)
+        alike[held] |= n[same] > 1
+    return alike
 
 
 def identified(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
@@ -102,7 +143,7 @@ def shared_runs(docs: DataFrame, find: Callable[[np.ndarray, np.ndarray], tuple[
     """``doc, tag, states``: for each text, its runs that others share, as ``8 * number + state``.
 
     The state says whether all of the run ``REPEATS``, whether it is to be ``CUT`` out to be compared with runs that
-    differ from it, and whether these are so many that its windows are to be ``SPREAD``. With ``earlier``, only runs
+    differ from it but may share a window, and whether these are so many that its windows are to be ``SPREAD``. With ``earlier``, only runs
     of smaller documents count as repeated.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -111,21 +152,22 @@ def shared_runs(docs: DataFrame, find: Callable[[np.ndarray, np.ndarray], tuple[
         for batch in batches:
             doc, tag = batch.column("doc").to_numpy(), batch.column("tag").to_numpy()
             found = [np.zeros(0, ENTRY)]
-            for begin, data, offsets in byte_blocks(batch.column("text")):
+            for begin, data, offsets in byte_blocks(batch.column("text"), BLOCK):
                 runs = find(data, offsets)[1]
                 entries = np.zeros(len(runs.row), ENTRY)
                 entries["key"], entries["mark"], entries["number"] = runs.key >> np.uint64(32), runs.mark, runs.number
                 entries["doc"], entries["tag"] = doc[runs.row + begin], tag[runs.row + begin]
+                entries["pieces"] = runs.pieces
                 found.append(entries)
             entries = np.concatenate(found)
             part = entries["key"] % parts
             order = np.argsort(part, kind="stable")
             bounds = np.searchsorted(part[order], np.arange(parts + 1))
-            rows = [entries[order[a:b]].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            rows = [by_byte(entries[order[a:b]]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), pa.array(rows)], ["part", "runs"])
 
     def compare(table: pa.Table) -> pa.Table:
-        entries = np.concatenate([np.frombuffer(r.as_buffer(), ENTRY) for r in table["runs"]])
+        entries = np.concatenate([from_bytes(r) for r in table["runs"]])
         entries = entries[np.argsort(entries["key"], kind="stable")]
         key = np.concatenate([[0], np.cumsum(entries["key"][1:] != entries["key"][:-1])])[: len(entries)]
         shared = np.bincount(key)[key] > 1 if len(key) else np.zeros(0, bool)
@@ -134,13 +176,14 @@ def shared_runs(docs: DataFrame, find: Callable[[np.ndarray, np.ndarray], tuple[
         entries, key = entries[order], key[order]
         new = np.concatenate([[True], (key[1:] != key[:-1]) | (entries["mark"][1:] != entries["mark"][:-1])])[: len(key)]
         group = np.cumsum(new) - 1
-        different = np.bincount(key[new])[key] if len(key) else key
+        alike = may_share(key[new], entries["pieces"][new].astype(np.int64))
+        different = np.bincount(key[new], alike)[key] if len(key) else key
         if earlier:
             first = entries["doc"] == entries["doc"][new][group]
             repeats = ~first
         else:
             first, repeats = new, np.bincount(group)[group] > 1 if len(group) else new
-        state = repeats * REPEATS + (first & (different > 1)) * CUT + (different > COMMON) * SPREAD
+        state = repeats * REPEATS + (first & alike[group]) * CUT + (different > COMMON) * SPREAD
         used = (state & (REPEATS | CUT)) > 0
         entries, state = entries[used], state[used]
         columns = [pa.array(np.ascontiguousarray(entries[c])) for c in ("doc", "tag")]
@@ -164,9 +207,8 @@ def write_strings(docs: DataFrame, find: Callable, window: int, clean: Callable,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for begin, data, offsets in byte_blocks(batch.column("text")):
-                units, runs = find(data, offsets)
+            for begin, data, offsets in byte_blocks(batch.column("text"), BLOCK):
+                rows, (units, runs) = [], find(data, offsets)
                 text, first = data.tobytes(), np.searchsorted(runs.row, np.arange(len(offsets)))
                 for i in range(len(offsets) - 1):
                     owner = tuple(batch.column(c)[begin + i].as_py() for c in ("doc", "tag"))
@@ -189,10 +231,12 @@ def write_strings(docs: DataFrame, find: Callable, window: int, clean: Callable,
                             if state & SPREAD:
                                 string, key = hashlib.blake2b(string, digest_size=16).digest(), None
                             rows.append((*owner, p, end, key, anchor - p, copies, string))
-            columns = zip(*rows, strict=True) if rows else [()] * len(schema)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema.names)
+                columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema.names)
 
     kinds = {"doc": pa.int64(), "key": pa.int64(), "string": pa.binary()}
     schema = pa.schema([(c, kinds.get(c, pa.int32())) for c in ("doc", "tag", "low", "end", "key", "at", "copies", "string")])
     held = docs.select("doc", "tag", "text").join(shared_runs(docs, find, earlier), ["doc", "tag"])
-    held.mapInArrow(cut, STRINGS).withColumn("mark", F.xxhash64("string")).write.parquet(path)
+    strings = held.mapInArrow(cut, STRINGS).withColumn("mark", F.xxhash64("string"))
+    with shuffles_removed(docs.sparkSession):  # they hold all texts
+        strings.write.parquet(path)

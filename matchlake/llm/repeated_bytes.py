@@ -23,7 +23,7 @@ from matchlake.plans.workspace import run_folder
 LENGTH = 200
 ANCHOR = 64
 #: About as many strings are sorted together.
-SHARD_STRINGS = 20_000
+SHARD_STRINGS = 5_000
 
 
 def byte_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[Units, Runs]:

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter
 
 import numpy as np
 
-from matchlake.llm.repeated_bytes import Suffixes, remove_repeated
+from matchlake.llm.passages import identified, shared_runs
+from matchlake.llm.repeated_bytes import Suffixes, byte_runs, remove_repeated
 from matchlake.llm.repeated_words import PassageIndex, remove_seen
 
 
@@ -66,3 +68,13 @@ def test_long_words_that_differ_are_told_apart(spark):
     docs = spark.createDataFrame([(1, f"{one} {rest}"), (2, f"{other} {rest}"), (3, f"{one} {rest}")], "doc_id long, text string")
     removed = {row["doc_id"]: row["n_removed"] for row in remove_seen(docs).collect()}
     assert removed == {1: 0, 2: 0, 3: 13}
+
+
+def test_only_runs_that_may_share_a_window_are_compared(spark):
+    # Made-up texts that share a phrase of 120 bytes: enough for an anchor, too little for a window of 200.
+    rng = random.Random(1)
+    phrase, *rest = ("".join(rng.choices("abcdefgh ", k=n)) for n in [120] + [300] * 42)
+    texts = [rest[k] + phrase + rest[k + 20] for k in range(20)]
+    for more, shared in (([], 0), ([rest[40] + texts[0][200:430] + rest[41]], 2)):
+        docs = identified(spark.createDataFrame(list(enumerate(texts + more)), "doc_id long, text string"))
+        assert shared_runs(docs, byte_runs, earlier=False).count() == shared
