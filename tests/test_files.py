@@ -25,6 +25,13 @@ def test_files_stand_at_their_paths_and_replace_older_ones(spark, tmp_path):
     assert not [name for name in os.listdir(tmp_path) if name.startswith("_")]
 
 
+def test_a_file_of_many_blocks_has_each_line_once(spark, tmp_path):
+    lines = [("a", k, f"line {k}") for k in range(1, 4500) if not 1900 < k < 3100]
+    write_files(spark.createDataFrame(lines + lines[500:1500], FILE_LINES_DDL).repartition(5), str(tmp_path))
+    assert (tmp_path / "a").read_text().split("\n")[4498] == "line 4499"
+    assert sorted(map(tuple, read_files(spark, str(tmp_path)).collect())) == lines
+
+
 def test_a_failed_run_leaves_the_old_file(spark, tmp_path):
     rows = spark.createDataFrame([("a", 1, "old")], FILE_LINES_DDL)
     write_files(rows, str(tmp_path))
