@@ -28,6 +28,9 @@ def link_matches(unknown: DataFrame, known: DataFrame) -> DataFrame:
 
     Spellings are compared once for each pair of names of a league, not for each pair of matches: names are few,
     however often a league plays. Records then meet by exact names and dates.
+
+    Joins of matches are merge joins: Spark takes these parsed columns for far smaller than they are, and would
+    broadcast them.
     """
     texts = [plain_text(F.col(column)).alias(name) for column, name in (("league_name", "league"), ("home_team", "home"), ("away_team", "away"))]
     rows = unknown.select("d", "line_no", "fixture_date", *texts)
@@ -39,13 +42,14 @@ def link_matches(unknown: DataFrame, known: DataFrame) -> DataFrame:
         for side in ("home", "away")
     ]
     near_days = F.explode(F.array(*[F.date_add("fixture_date", k) for k in range(-MOST_DAYS, MOST_DAYS + 1)])).alias("played")
-    wanted = rows.select("*", near_days).where("played is not null").join(home, ["league", "home"]).join(away, ["league", "away"])
+    wanted = rows.select("*", near_days).where("played is not null").join(home.hint("merge"), ["league", "home"])
+    wanted = wanted.join(away.hint("merge"), ["league", "away"])
     matches = listed.select("espn_match_id", "played", "league", F.col("home").alias("listed_home"), F.col("away").alias("listed_away"))
-    found = wanted.join(matches, ["league", "played", "listed_home", "listed_away"])
+    found = wanted.join(matches.hint("merge"), ["league", "played", "listed_home", "listed_away"])
     total = (F.col("home_edits") + F.col("away_edits")).alias("distance")
     rank = F.struct(total, F.abs(F.date_diff("played", "fixture_date")).alias("days"), F.col("espn_match_id").alias("id"))
     best = found.groupBy("d", "line_no").agg(F.min(rank).alias("best"))
-    links = rows.select("d", "line_no").join(best, ["d", "line_no"], "left")
+    links = rows.select("d", "line_no").join(best.hint("merge"), ["d", "line_no"], "left")
     return links.select("d", "line_no", F.col("best.id").alias("linked_match_id"), F.col("best.distance").alias("distance"))
 
 
