@@ -13,7 +13,7 @@ belong to the raw zone; re-uploaded copies (``... (1).json``), partial uploads
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.contract import RAW_FILE_PATTERN
@@ -94,10 +94,14 @@ def once(lines: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` of staged lines, once for a line that is listed repeatedly.
 
     Lines are copies when file, line number and text are the same; a hash
-    stands for the text, which therefore stays out of the shuffle.
+    stands for the text, which therefore stays out of the shuffle. Rows are
+    compared only after it: most lines have no copy, so a task that reads a
+    large file would gather all of its rows for nothing.
     """
-    line = F.struct("file_name", "line_no", F.xxhash64("line")).alias("_line")
-    return lines.select(line, *columns).distinct().drop("_line")
+    found = lines.select(F.xxhash64("line").alias("_text"), F.struct("file_name", "line_no").alias("_line"), *columns)
+    copies = Window.partitionBy(*found.columns).orderBy("_text")
+    first = found.withColumn("_copy_of", F.lag("_text").over(copies)).where("_copy_of is null")
+    return first.drop("_text", "_line", "_copy_of")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
